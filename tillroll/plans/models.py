@@ -6,8 +6,11 @@
     stg_sales + stg_calendar + prices + store_closures -> int_sales_daily -> stock-out runs
     int_sales_daily + stock-out flags -> fact_sales -> obt_sales (+ four dimensions)
 
-Each property is a lazy DataFrame; nothing runs until an action.  The weekly refresh
-materializes the layers; the registered queries read straight from the inputs.
+Each property is a lazy DataFrame; nothing runs until an action.  The layers that many
+branches share (current files, long sales, the daily panel, zero-sale runs) are
+checkpointed to the session's checkpoint folder when first used, which cuts their
+lineage and runs each of them once per graph.  The weekly refresh instead writes
+every layer as a published table.
 """
 
 from __future__ import annotations
@@ -54,7 +57,8 @@ class Models:
 
     @cached_property
     def current_files(self) -> DataFrame:
-        return landing.current_files(self.file_verdicts, self.cutoff)
+        # One small row per feed-week; checkpointed so every branch reuses one parse.
+        return landing.current_files(self.file_verdicts, self.cutoff).checkpoint()
 
     @cached_property
     def _chosen_split(self) -> DataFrame:
@@ -67,8 +71,11 @@ class Models:
 
     @cached_property
     def stg_sales(self) -> DataFrame:
-        """Long sales, parsed straight from the current files (same rows as unpivoting sales_raw)."""
-        return landing.long_rows(self._chosen_split, self.batch_id, self.loaded_at, self.cfg)
+        """Long sales, parsed straight from the current files (same rows as unpivoting sales_raw).
+
+        Checkpointed: every model below reads it, so the parse runs once per graph.
+        """
+        return landing.long_rows(self._chosen_split, self.batch_id, self.loaded_at, self.cfg).checkpoint()
 
     # ---- staging ------------------------------------------------------------------------------
 
@@ -84,9 +91,9 @@ class Models:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """The daily panel including the internal load time (for the fact)."""
+        """The daily panel including the internal load time (for the fact); checkpointed."""
         return panel.int_sales_daily(self.stg_sales, self.stg_calendar, self.src.sell_prices,
-                                     self.src.store_closures, self.cfg)
+                                     self.src.store_closures, self.cfg).checkpoint()
 
     @cached_property
     def int_sales_daily(self) -> DataFrame:
@@ -94,7 +101,7 @@ class Models:
 
     @cached_property
     def zero_run_days(self) -> DataFrame:
-        return runs.zero_run_days(self.daily, self.cfg)
+        return runs.zero_run_days(self.daily, self.cfg).checkpoint()
 
     @cached_property
     def stockout_runs(self) -> DataFrame:
