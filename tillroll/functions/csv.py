@@ -24,11 +24,16 @@ def raw_fields(line: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text without its enclosing quotes and with doubled quotes undone; '' -> NULL."""
+    """Field text without its enclosing quotes and with doubled quotes undone; '' -> NULL.
+
+    Written so that each branch reads the raw field directly (no nested CASE that the
+    code generator would evaluate twice), with plain string replacement.
+    """
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != "", value)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return (F.when((field == "") | (field == '""'), F.lit(None).cast("string"))
+            .when(quoted, inner)
+            .otherwise(field))
 
 
 def csv_fields(line: Column | str) -> Column:

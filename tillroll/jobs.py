@@ -22,7 +22,7 @@ from tillroll.operators import contracts, diagnostics, forecast, inventory, pric
 from tillroll.plans import loads
 from tillroll.plans.models import Models, run_stamp
 from tillroll.plans.refresh import weekly_refresh as _weekly_refresh
-from tillroll.session import new_work_dir
+from tillroll.session import materialize, new_work_dir
 from tillroll.sources import landing, writers
 from tillroll.sources.tables import Sources, load_store_closures as _load_store_closures
 
@@ -123,7 +123,7 @@ def dept_state_year_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assert_weeks_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    return contracts.assert_weeks_complete(m.sales_raw, m.stg_sales)
+    return contracts.assert_weeks_complete(m.raw_lines, m.stg_sales)
 
 
 def assert_no_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def run_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_completeness_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    return quality.dq_completeness_loads(m.sales_raw, m.stg_sales, m.src.load_log, m.src.calendar)
+    return quality.dq_completeness_loads(m.raw_lines, m.stg_sales, m.src.load_log, m.src.calendar)
 
 
 def dq_completeness_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +251,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    return diagnostics.delivery_profile(m.sales_raw, m.stg_sales)
+    return diagnostics.delivery_profile(m.raw_lines, m.stg_sales)
 
 
 def latest_successful_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +303,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _days_and_cuts(spark: SparkSession, data_dir: str):
     m = Models(spark, data_dir)
-    return m, forecast.series_days(m.daily).checkpoint(), forecast.cut_days(spark)
+    return m, materialize(forecast.series_days(m.daily), "series_days"), forecast.cut_days(spark)
 
 
 def rolling_origin_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def forecast_croston_sba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str):
     m, days, cuts = _days_and_cuts(spark, data_dir)
-    return m, days, cuts, forecast.scored(forecast.all_forecasts(days, cuts), cuts).checkpoint()
+    return m, days, cuts, materialize(forecast.scored(forecast.all_forecasts(days, cuts), cuts), "scored")
 
 
 def backtest_wape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def backtest_wrmsse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def censoring_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     m, days, cuts = _days_and_cuts(spark, data_dir)
-    forecasts = forecast.all_forecasts(days, cuts).checkpoint()
+    forecasts = materialize(forecast.all_forecasts(days, cuts), "forecasts")
     return forecast.censoring_sensitivity(forecasts, cuts, m.int_stockout_flags, m.daily)
 
 

@@ -4,8 +4,8 @@ Rows are marked, never deleted: the panel has exactly one row per long sales row
 whose day exists in the calendar.
 
 Plan: the calendar (fixed size) and the closure list (a curated handful of rows) are
-broadcast; long sales and weekly prices are both hash-partitioned by series, so the
-price join, the launch join and the per-series median window share one layout.
+broadcast; long sales are hash-partitioned by series once, prices are folded into one
+row per series, and the price join and the per-series median window share that layout.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG, RetailConfig
-from tillroll.operators.prices import launch_weeks, weekly_price
+from tillroll.operators.prices import weekly_price
 
 PANEL_COLUMNS = ("item_id", "dept_id", "cat_id", "store_id", "state_id", "d", "d_num", "date", "wm_yr_wk",
                  "sales", "sell_price", "revenue", "is_snap", "is_event_day", "event_name_1", "event_type_1",
@@ -58,10 +58,16 @@ def int_sales_daily(stg_sales: DataFrame, stg_cal: DataFrame, prices: DataFrame,
                               "week_idx", "_loaded_at")
              .join(cal, "d")
              .repartition(*k))
-    price_rows = prices.select("item_id", "store_id", "wm_yr_wk", "sell_price").repartition(*k)
+    # One row per series: week -> price map and launch week.  The group is bounded by
+    # the calendar's weeks, and the join is on the series alone, so the panel keeps a
+    # single hash layout on the series for the join and the windows below.
+    weekly = weekly_price(prices.select("item_id", "store_id", "wm_yr_wk", "sell_price"))
+    per_series = weekly.groupBy(*k).agg(
+        F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("_prices"),
+        F.min("wm_yr_wk").alias("launch_wm_yr_wk"))
     daily = (sales
-             .join(weekly_price(price_rows), [*k, "wm_yr_wk"], "left")
-             .join(launch_weeks(price_rows), k, "left")
+             .join(per_series, k, "left")
+             .withColumn("sell_price", F.try_element_at(F.col("_prices"), F.col("wm_yr_wk")))
              .join(closed, ["store_id", "date"], "left"))
 
     positive = F.when(F.col("sales") > 0, F.col("sales"))

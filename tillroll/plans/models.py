@@ -8,7 +8,7 @@
 
 Each property is a lazy DataFrame; nothing runs until an action.  The layers that many
 branches share (current files, long sales, the daily panel, zero-sale runs) are
-checkpointed to the session's checkpoint folder when first used, which cuts their
+written as Parquet tables below the session's checkpoint folder when first used, which cuts their
 lineage and runs each of them once per graph.  The weekly refresh instead writes
 every layer as a published table.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import DEFAULT_CONFIG, RetailConfig
 from tillroll.operators import calendar as cal
 from tillroll.operators import panel, prices, runs, star
+from tillroll.session import materialize
 from tillroll.sources import landing
 from tillroll.sources.tables import Sources
 
@@ -51,14 +52,20 @@ class Models:
     def n_files(self) -> int:
         return self.src.landing_files.count()
 
+    @cached_property
+    def parsed_cells(self) -> DataFrame:
+        """Every landed line split once into day-cell rows (materialized; all branches read it)."""
+        return materialize(landing.parse_cells(self.src.landing_files, self.src.landing_lines, self.n_files,
+                                               self.cfg), "parsed_cells")
+
     @cached_property
     def file_verdicts(self) -> DataFrame:
-        return landing.file_verdicts(self.src.landing_files, self.src.landing_lines, self.n_files, self.cfg)
+        return landing.verdicts_from_cells(self.src.landing_files, self.parsed_cells, self.cfg)
 
     @cached_property
     def current_files(self) -> DataFrame:
-        # One small row per feed-week; checkpointed so every branch reuses one parse.
-        return landing.current_files(self.file_verdicts, self.cutoff).checkpoint()
+        # One small row per feed-week; materialized so every branch reuses one decision.
+        return materialize(landing.current_files(self.file_verdicts, self.cutoff), "current_files")
 
     @cached_property
     def _chosen_split(self) -> DataFrame:
@@ -67,15 +74,19 @@ class Models:
 
     @cached_property
     def sales_raw(self) -> DataFrame:
+        """Raw rows with the day -> units map (parses the chosen files' lines again)."""
         return landing.raw_rows(self._chosen_split, self.batch_id, self.loaded_at, self.cfg)
 
     @cached_property
-    def stg_sales(self) -> DataFrame:
-        """Long sales, parsed straight from the current files (same rows as unpivoting sales_raw).
+    def raw_lines(self) -> DataFrame:
+        """One row per raw data line of the current deliveries (ids and lineage, no cells)."""
+        return landing.lines_from_cells(self.parsed_cells, self.current_files, self.cfg)
 
-        Checkpointed: every model below reads it, so the parse runs once per graph.
-        """
-        return landing.long_rows(self._chosen_split, self.batch_id, self.loaded_at, self.cfg).checkpoint()
+    @cached_property
+    def stg_sales(self) -> DataFrame:
+        """Long sales of the current deliveries (same rows as unpivoting sales_raw)."""
+        return landing.long_from_cells(self.parsed_cells, self.current_files, self.batch_id, self.loaded_at,
+                                       self.cfg)
 
     # ---- staging ------------------------------------------------------------------------------
 
@@ -91,9 +102,9 @@ class Models:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """The daily panel including the internal load time (for the fact); checkpointed."""
-        return panel.int_sales_daily(self.stg_sales, self.stg_calendar, self.src.sell_prices,
-                                     self.src.store_closures, self.cfg).checkpoint()
+        """The daily panel including the internal load time (for the fact); materialized."""
+        return materialize(panel.int_sales_daily(self.stg_sales, self.stg_calendar, self.src.sell_prices,
+                                                 self.src.store_closures, self.cfg), "int_sales_daily")
 
     @cached_property
     def int_sales_daily(self) -> DataFrame:
@@ -101,7 +112,7 @@ class Models:
 
     @cached_property
     def zero_run_days(self) -> DataFrame:
-        return runs.zero_run_days(self.daily, self.cfg).checkpoint()
+        return materialize(runs.zero_run_days(self.daily, self.cfg), "zero_run_days")
 
     @cached_property
     def stockout_runs(self) -> DataFrame:

@@ -108,6 +108,6 @@ def default_suite(models) -> DataFrame:
         _assertion("fact_sales", "assert_composite_fk", c.assert_composite_fk(models.fact_sales,
                                                                               models.dim_date_state)),
         _assertion("fact_sales", "assert_store_state", c.assert_store_state(models.fact_sales, models.dim_store)),
-        _assertion("stg_sales", "assert_weeks_complete", c.assert_weeks_complete(models.sales_raw, models.stg_sales)),
+        _assertion("stg_sales", "assert_weeks_complete", c.assert_weeks_complete(models.raw_lines, models.stg_sales)),
     ]
     return c.run_checks(default_checks(), tables, extra)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tillroll", shuffle_partitions: int | None = None,
@@ -28,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "tillroll", shuffle
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
         "spark.ui.enabled": "false",
+        # Joins whose inputs are already hash-partitioned on a prefix of the join keys
+        # (e.g. the series) keep that layout instead of shuffling again.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -54,3 +57,16 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the work root and return it read back.
+
+    Used to cut lineage of results that several branches share.  Unlike an RDD
+    checkpoint the result is columnar (later reads prune columns and push filters)
+    and the planner sizes it from its files.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_work_dir(spark, label), "data")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -98,22 +98,34 @@ def day_cells(split: DataFrame, keep: tuple[str, ...], outer: bool = False) -> D
         .withColumn("value", as_integer(F.col("cell")))
 
 
-def file_verdicts(files: DataFrame, lines: DataFrame, n_files: int | None = None,
-                  cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+def parse_cells(files: DataFrame, lines: DataFrame, n_files: int | None = None,
+                cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every data line of every landed file as (line, day cell) rows, split once.
+
+    A line without day columns still gives one row (``k`` NULL), so per-file line
+    counts and per-line ids can be read from this one table.  ``bad_cell`` keeps the
+    text of a non-integer cell; ``value`` is the integer (NULL when empty or bad).
+    """
+    keep = ("file_name", "feed", "week_idx", "line_no", *cfg.id_columns)
+    cells = day_cells(split_lines(lines, file_headers(files, lines, cfg), n_files, cfg), keep, outer=True)
+    return cells.select(*keep, "k", "d", "value",
+                        F.when(F.col("cell").isNotNull() & F.col("value").isNull(), F.col("cell")).alias("bad_cell"))
+
+
+def verdicts_from_cells(files: DataFrame, cells: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per landed file: data lines, bad cells, whether it loads, and why not."""
-    headers = file_headers(files, lines, cfg)
-    cells = day_cells(split_lines(lines, headers, n_files, cfg), ("file_name", "line_no"), outer=True)
-    is_bad = F.col("cell").isNotNull() & F.col("value").isNull()
+    is_bad = F.col("bad_cell").isNotNull()
     stats = cells.groupBy("file_name").agg(
         F.count_if(F.col("k").isNull() | (F.col("k") == 0)).alias("data_lines"),
         F.count_if(is_bad).alias("bad_cells"),
-        F.min(F.when(is_bad, F.struct("line_no", "d", "cell"))).alias("first_bad"),
+        F.min(F.when(is_bad, F.struct("line_no", "d", "bad_cell"))).alias("first_bad"),
     )
     out = files.select("file_name", "feed", "week_idx", "landed_at").join(stats, "file_name", "left")
     bad_cells = F.coalesce(F.col("bad_cells"), F.lit(0)).cast("long")
     message = F.format_string(
         "rejected %s: %d non-integer day cell(s); first at line %d, column %s, value '%s'",
-        F.col("file_name"), bad_cells, F.col("first_bad.line_no"), F.col("first_bad.d"), F.col("first_bad.cell"))
+        F.col("file_name"), bad_cells, F.col("first_bad.line_no"), F.col("first_bad.d"),
+        F.col("first_bad.bad_cell"))
     return out.select(
         "file_name", "feed", "week_idx", "landed_at",
         F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
@@ -123,6 +135,30 @@ def file_verdicts(files: DataFrame, lines: DataFrame, n_files: int | None = None
     )
 
 
+def file_verdicts(files: DataFrame, lines: DataFrame, n_files: int | None = None,
+                  cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per landed file: data lines, bad cells, whether it loads, and why not."""
+    return verdicts_from_cells(files, parse_cells(files, lines, n_files, cfg), cfg)
+
+
+def long_from_cells(cells: DataFrame, chosen: DataFrame, batch_id: str, loaded_at: dt.datetime,
+                    cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Long sales of the chosen files from parsed cells: one row per non-empty integer cell."""
+    picked = cells.join(F.broadcast(chosen.select("file_name")), "file_name", "left_semi")
+    return picked.where(F.col("value").isNotNull()).select(
+        *cfg.id_columns, "d", F.col("value").alias("sales"), F.col("week_idx").cast("int").alias("week_idx"),
+        "feed", F.col("file_name").alias("_source_file"),
+        F.lit(batch_id).alias("_batch_id"), F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
+
+
+def lines_from_cells(cells: DataFrame, chosen: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per data line of the chosen files (ids and lineage, without the day cells)."""
+    picked = cells.join(F.broadcast(chosen.select("file_name")), "file_name", "left_semi")
+    return picked.where(F.col("k").isNull() | (F.col("k") == 0)).select(
+        *cfg.id_columns, F.col("week_idx").cast("int").alias("week_idx"), "feed",
+        F.col("file_name").alias("_source_file"), (F.col("line_no") - 1).cast("long").alias("_source_row"))
+
+
 def current_files(verdicts: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
     """The valid delivery of each (feed, week): the latest-landed file that loads.
 
