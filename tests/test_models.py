@@ -46,3 +46,15 @@ def test_no_python_udf_in_plans(spark):
     for df in [m.obt_sales, m.zero_run_days, m.stg_sales]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fact_keeps_panel_grain_with_repeated_rows(spark):
+    import os
+    import pytest
+    odd = data_dir("odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows folder")
+    m = Models(spark, odd)
+    assert m.fact_sales.count() == m.daily.count()
+    flags = m.int_stockout_flags
+    assert flags.count() == flags.select("item_id", "store_id", "date").distinct().count()

@@ -51,7 +51,8 @@ def zero_run_days(daily: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataF
     run = Window.partitionBy(*k, "run_id")
     first_hist = F.min_by(F.struct("units_56", "days_56", "s1", "s2", "n"), F.col("seq")).over(run)
     runs = zeros.select(
-        *k, "date", "run_id",
+        *k, "date", "run_id", "seq",
+        F.min("seq").over(run).alias("_first_seq"),
         F.min("date").over(run).alias("run_start_date"),
         F.max("date").over(run).alias("run_end_date"),
         F.count(F.lit(1)).over(run).alias("run_length"),
@@ -68,7 +69,7 @@ def zero_run_days(daily: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataF
     conservative = (F.col("local_rate") >= cfg.conservative_min_rate) & (length >= cfg.conservative_min_run)
     nb = (length >= cfg.nb_min_run) & (length * ln_p0 < math.log(cfg.nb_p_value))
     return scored.select(
-        *k, "date", "run_start_date", "run_end_date",
+        *k, "date", (F.col("seq") == F.col("_first_seq")).alias("is_run_start"), "run_start_date", "run_end_date",
         F.col("run_length").cast("long").alias("run_length"), "local_rate", "nb_k",
         F.coalesce(conservative, F.lit(False)).alias("is_conservative"),
         F.coalesce(nb, F.lit(False)).alias("is_nb"),
@@ -78,18 +79,22 @@ def zero_run_days(daily: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataF
 def stockout_runs(zero_days: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per zero-sale run with its demand history and both verdicts."""
     k = list(cfg.series_keys)
-    return zero_days.where(F.col("date") == F.col("run_start_date")).select(
+    return zero_days.where(F.col("is_run_start")).select(
         *k, "run_start_date", "run_end_date", "run_length", "local_rate", "nb_k", "is_conservative", "is_nb")
 
 
 def int_stockout_flags(zero_days: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sparse flag table: days inside runs flagged by either rule, with run context."""
+    """Sparse flag table: days inside runs flagged by either rule, with run context.
+
+    One row per series and date: repeated rows of one day lie in the same run and
+    carry the same context, so they collapse to one flag row (partial aggregation).
+    """
     k = list(cfg.series_keys)
     return zero_days.where(F.col("is_conservative") | F.col("is_nb")).select(
         *k, "date",
         F.col("is_conservative").alias("is_suspected_stockout_conservative"),
         F.col("is_nb").alias("is_suspected_stockout_nb"),
-        "run_start_date", "run_end_date", "run_length", "local_rate", "nb_k")
+        "run_start_date", "run_end_date", "run_length", "local_rate", "nb_k").dropDuplicates([*k, "date"])
 
 
 def stockout_impact(runs: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
