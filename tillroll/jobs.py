@@ -5,6 +5,9 @@ model graph of :mod:`tillroll.plans.models`, so each plans only what it needs.
 whose purpose is to write (loads, refreshes, exports, the weekly run) write below a
 fresh folder in the session's checkpoint folder and return what they wrote.
 
+Queries share the session's model graph for a data folder (``Models.shared``), so the
+layers they materialize are built once per session and input version.
+
 Parameters that a scheduler would pass (a week, a feed, an as-of time) default to
 values read from the landing metadata, so every query runs over the given tables.
 """
@@ -35,60 +38,60 @@ def _workspace(spark: SparkSession, label: str) -> loads.Workspace:
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long sales of the current deliveries: one row per series line and non-empty day cell."""
-    return Models(spark, data_dir).stg_sales.select(
+    return Models.shared(spark, data_dir).stg_sales.select(
         "id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "d", "sales", "week_idx", "feed",
         "_source_file", "_batch_id", "_loaded_at")
 
 
 def stg_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed calendar with day number and date-only flags."""
-    return Models(spark, data_dir).stg_calendar
+    return Models.shared(spark, data_dir).stg_calendar
 
 
 def stg_sell_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price row with its series' launch week."""
-    return Models(spark, data_dir).stg_sell_prices
+    return Models.shared(spark, data_dir).stg_sell_prices
 
 
 def int_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily panel with date, price, revenue, SNAP, events and quality flags."""
-    return Models(spark, data_dir).int_sales_daily
+    return Models.shared(spark, data_dir).int_sales_daily
 
 
 def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zero-sale run of trading days per series with its history and both verdicts."""
-    return Models(spark, data_dir).stockout_runs
+    return Models.shared(spark, data_dir).stockout_runs
 
 
 def int_stockout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days inside runs flagged as suspected stock-outs by either rule."""
-    return Models(spark, data_dir).int_stockout_flags
+    return Models.shared(spark, data_dir).int_stockout_flags
 
 
 def stockout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days, runs and series flagged per rule with an upper bound on lost units."""
-    return runs.stockout_impact(Models(spark, data_dir).stockout_runs)
+    return runs.stockout_impact(Models.shared(spark, data_dir).stockout_runs)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Models(spark, data_dir).dim_date
+    return Models.shared(spark, data_dir).dim_date
 
 
 def dim_date_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Models(spark, data_dir).dim_date_state
+    return Models.shared(spark, data_dir).dim_date_state
 
 
 def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Models(spark, data_dir).dim_item
+    return Models.shared(spark, data_dir).dim_item
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Models(spark, data_dir).dim_store
+    return Models.shared(spark, data_dir).dim_store
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, written clustered by date, store and item, read back."""
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     path = os.path.join(new_work_dir(spark, "fact_sales"), "fact_sales")
     writers.write_clustered(m.fact_sales, path, ["date_key", "store_id", "item_id"])
     return spark.read.parquet(path)
@@ -100,7 +103,7 @@ def obt_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the published rows, or, when validation fails, the rows that were
     withheld (so the failure can be inspected); nothing is written in that case.
     """
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     table = os.path.join(new_work_dir(spark, "obt_sales"), "obt_sales")
     checks = contracts.validate_obt(m.fact_sales, m.obt_joined)
     if checks.where(~F.col("passed")).limit(1).count() == 0:
@@ -110,66 +113,66 @@ def obt_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_obt(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return contracts.validate_obt(m.fact_sales, m.obt_joined)
 
 
 def dept_state_year_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per department, state, fiscal year and SNAP flag, trading days only."""
-    return inventory.dept_state_year_units(Models(spark, data_dir).obt_sales)
+    return inventory.dept_state_year_units(Models.shared(spark, data_dir).obt_sales)
 
 
 # ---- assertions ------------------------------------------------------------------------------
 
 def assert_weeks_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return contracts.assert_weeks_complete(m.raw_lines, m.stg_sales)
 
 
 def assert_no_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.assert_no_date_gaps(Models(spark, data_dir).dim_date)
+    return contracts.assert_no_date_gaps(Models.shared(spark, data_dir).dim_date)
 
 
 def assert_date_state_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return contracts.assert_date_state_complete(m.dim_date, m.dim_store, m.dim_date_state)
 
 
 def assert_no_horizon_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return contracts.assert_no_horizon_sales(m.fact_sales, m.dim_date)
 
 
 def assert_composite_fk(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return contracts.assert_composite_fk(m.fact_sales, m.dim_date_state)
 
 
 def assert_store_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return contracts.assert_store_state(m.fact_sales, m.dim_store)
 
 
 def assert_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.assert_fact_rules(Models(spark, data_dir).fact_sales)
+    return contracts.assert_fact_rules(Models.shared(spark, data_dir).fact_sales)
 
 
 def run_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full contract suite over the built tables as (table_name, check_name, failures, passed)."""
     from tillroll.plans.suite import default_suite
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return default_suite(m)
 
 
 # ---- quality reports ---------------------------------------------------------------------------
 
 def dq_completeness_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return quality.dq_completeness_loads(m.raw_lines, m.stg_sales, m.src.load_log, m.src.calendar)
 
 
 def dq_completeness_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return quality.dq_completeness_prices(m.daily, prices.price_span(m.src.sell_prices, m.src.calendar),
                                           m.src.calendar)
 
@@ -180,7 +183,7 @@ def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_accuracy_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return quality.dq_accuracy_volume(m.daily, m.src.store_closures)
 
 
@@ -194,12 +197,12 @@ def dq_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return quality.dq_consistency(m.stg_sales, m.src.sell_prices)
 
 
 def dq_validity_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return quality.dq_validity_sales(m.stg_sales, m.src.sell_prices)
 
 
@@ -215,42 +218,42 @@ def dq_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- diagnostics --------------------------------------------------------------------------------
 
 def store_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.store_day_totals(Models(spark, data_dir).daily)
+    return diagnostics.store_day_totals(Models.shared(spark, data_dir).daily)
 
 
 def store_day_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.store_day_rolling_median(Models(spark, data_dir).daily)
+    return diagnostics.store_day_rolling_median(Models.shared(spark, data_dir).daily)
 
 
 def store_closure_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return diagnostics.store_closure_candidates(m.daily, m.src.store_closures)
 
 
 def chain_low_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.chain_low_days(Models(spark, data_dir).daily)
+    return diagnostics.chain_low_days(Models.shared(spark, data_dir).daily)
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.series_stats(Models(spark, data_dir).daily)
+    return diagnostics.series_stats(Models.shared(spark, data_dir).daily)
 
 
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.hierarchy_conflicts(Models(spark, data_dir).stg_sales)
+    return diagnostics.hierarchy_conflicts(Models.shared(spark, data_dir).stg_sales)
 
 
 def orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return diagnostics.orphan_series(m.stg_sales, m.src.sell_prices)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return diagnostics.duplicate_grain(m.stg_sales, m.src.sell_prices)
 
 
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return diagnostics.delivery_profile(m.raw_lines, m.stg_sales)
 
 
@@ -269,7 +272,7 @@ def price_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row control totals of the built panel."""
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     k = list(DEFAULT_CONFIG.series_keys)
     fact = m.fact_sales.agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("units").cast("long").alias("units"),
                             F.count_if("is_pre_launch").alias("pre_launch_rows"))
@@ -302,7 +305,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- forecasts and backtests ---------------------------------------------------------------------
 
 def _days_and_cuts(spark: SparkSession, data_dir: str):
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return m, materialize(forecast.series_days(m.daily), "series_days"), forecast.cut_days(spark)
 
 
@@ -359,11 +362,11 @@ def censoring_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.abc_classes(Models(spark, data_dir).daily)
+    return inventory.abc_classes(Models.shared(spark, data_dir).daily)
 
 
 def intermittency_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.intermittency_classes(Models(spark, data_dir).daily)
+    return inventory.intermittency_classes(Models.shared(spark, data_dir).daily)
 
 
 def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +391,7 @@ def load_sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows a load of all landed files appends, one per file."""
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     return landing.log_entries(m.file_verdicts, m.batch_id, m.loaded_at)
 
 
@@ -426,7 +429,7 @@ def load_store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_week_csv(spark: SparkSession, data_dir: str, week: int = 0) -> DataFrame:
     """Export one delivery week of long sales as wide CSV lines, also written as one gzip file."""
-    lines = loads.export_week_lines(Models(spark, data_dir).stg_sales, week)
+    lines = loads.export_week_lines(Models.shared(spark, data_dir).stg_sales, week)
     writers.write_text_file(lines, os.path.join(new_work_dir(spark, "export"), f"sales_wk_{week}"))
     return lines
 
@@ -439,7 +442,7 @@ def _schedule(src: Sources) -> tuple[dt.datetime, dt.datetime]:
 
 
 def load_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
+    m = Models.shared(spark, data_dir)
     as_of, anchor = _schedule(m.src)
     return loads.load_readiness(m.src.landing_files, m.file_verdicts, as_of, anchor)
 

@@ -26,51 +26,72 @@ from tillroll.operators.panel import usable
 
 
 def zero_run_days(daily: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Zero-sale trading days with their run, run context and both verdicts."""
+    """Zero-sale trading days with their run, run context and both verdicts.
+
+    Every window shares one partitioning (the series) and one ordering (day, then
+    sales as a tie-break for repeated rows), so the detection needs one shuffle, one
+    sort, and one more sort of the zero days for the run ends.  Runs are consecutive day
+    sequence numbers, so a run's start and end come from running frames instead of a
+    second grouping and join.
+    """
     k = list(cfg.series_keys)
     trading = usable(daily).select(*k, "d_num", "date", "sales")
     order = Window.partitionBy(*k).orderBy("d_num", "sales")
+    whole = Window.partitionBy(*k)
     seq = trading.withColumn("seq", F.row_number().over(order))
-    first_sale = F.min(F.when(F.col("sales") > 0, F.col("seq"))).over(Window.partitionBy(*k))
+    first_sale = F.min(F.when(F.col("sales") > 0, F.col("seq"))).over(whole)
     active = seq.withColumn("_first", first_sale).where(F.col("seq") >= F.col("_first"))
 
-    by_seq = Window.partitionBy(*k).orderBy("seq")
-    trailing = by_seq.rowsBetween(-cfg.trailing_rows, -1)
-    earlier = by_seq.rowsBetween(Window.unboundedPreceding, -1)
+    trailing = order.rowsBetween(-cfg.trailing_rows, -1)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     hist = active.select(
-        *k, "seq", "date", "sales",
-        F.sum("sales").over(trailing).alias("units_56"),
-        F.count("sales").over(trailing).alias("days_56"),
-        F.sum("sales").over(earlier).alias("s1"),
-        F.sum(F.col("sales") * F.col("sales")).over(earlier).alias("s2"),
-        F.count("sales").over(earlier).alias("n"),
+        *k, "d_num", "seq", "date", "sales",
+        F.struct(
+            F.sum("sales").over(trailing).alias("units_56"),
+            F.count("sales").over(trailing).alias("days_56"),
+            F.sum("sales").over(earlier).alias("s1"),
+            F.sum(F.col("sales") * F.col("sales")).over(earlier).alias("s2"),
+            F.count("sales").over(earlier).alias("n"),
+        ).alias("h"),
+    )
+    # A zero day starts a run when the previous trading day sold (or there is none) and
+    # ends it when the next one sold; computed in the same ordered window as the history.
+    prev_sales = F.lag("sales").over(order)
+    next_sales = F.lead("sales").over(order)
+    marked = hist.select(*k, "d_num", "seq", "date", "sales", "h",
+                         (prev_sales.isNull() | (prev_sales != 0)).alias("is_run_start"),
+                         (next_sales.isNull() | (next_sales != 0)).alias("_is_end")) \
+        .where(F.col("sales") == 0)
+    # Running frames only: the nearest start at or before a day, and (over the reversed
+    # sequence) the nearest end at or after it.  A frame reaching to the partition's end
+    # would be re-evaluated for every row.
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    back = Window.partitionBy(*k).orderBy(F.col("seq").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = marked.select(
+        *k, "seq", "date", "is_run_start",
+        F.max(F.when(F.col("is_run_start"), F.struct("seq", "date", "h"))).over(upto).alias("_start"),
+        F.min(F.when(F.col("_is_end"), F.struct("seq", "date"))).over(back).alias("_end"),
     )
-    zeros = hist.where(F.col("sales") == 0)
-    zeros = zeros.withColumn("run_id", F.col("seq") - F.row_number().over(by_seq))
-
-    run = Window.partitionBy(*k, "run_id")
-    first_hist = F.min_by(F.struct("units_56", "days_56", "s1", "s2", "n"), F.col("seq")).over(run)
-    runs = zeros.select(
-        *k, "date", "run_id", "seq",
-        F.min("seq").over(run).alias("_first_seq"),
-        F.min("date").over(run).alias("run_start_date"),
-        F.max("date").over(run).alias("run_end_date"),
-        F.count(F.lit(1)).over(run).alias("run_length"),
-        first_hist.alias("h"),
+    scored = runs.select(
+        *k, "date", "is_run_start",
+        F.col("_start.date").alias("run_start_date"),
+        F.col("_end.date").alias("run_end_date"),
+        (F.col("_end.seq") - F.col("_start.seq") + 1).cast("long").alias("run_length"),
+        F.col("_start.h").alias("h"),
     )
     lam = F.when(F.col("h.days_56") >= cfg.min_history, F.try_divide(F.col("h.units_56"), F.col("h.days_56")))
     m = F.try_divide(F.col("h.s1"), F.col("h.n"))
     v = F.try_divide(F.col("h.s2"), F.col("h.n")) - m * m
     nb_k = F.when(v > m * cfg.overdispersion, F.try_divide(m * m, v - m))
-    scored = runs.withColumn("local_rate", lam.cast("double")).withColumn("nb_k", nb_k.cast("double"))
+    scored = scored.withColumn("local_rate", lam.cast("double")).withColumn("nb_k", nb_k.cast("double"))
     ln_p0 = F.when(F.col("nb_k").isNull(), -F.col("local_rate")).otherwise(
         -F.col("nb_k") * F.log1p(F.col("local_rate") / F.col("nb_k")))
     length = F.col("run_length")
     conservative = (F.col("local_rate") >= cfg.conservative_min_rate) & (length >= cfg.conservative_min_run)
     nb = (length >= cfg.nb_min_run) & (length * ln_p0 < math.log(cfg.nb_p_value))
     return scored.select(
-        *k, "date", (F.col("seq") == F.col("_first_seq")).alias("is_run_start"), "run_start_date", "run_end_date",
-        F.col("run_length").cast("long").alias("run_length"), "local_rate", "nb_k",
+        *k, "date", "is_run_start", "run_start_date", "run_end_date", "run_length", "local_rate", "nb_k",
         F.coalesce(conservative, F.lit(False)).alias("is_conservative"),
         F.coalesce(nb, F.lit(False)).alias("is_nb"),
     )

@@ -34,7 +34,45 @@ def run_stamp() -> tuple[str, dt.datetime]:
     return str(uuid.uuid4()), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+_SHARED: dict = {}
+
+
+def _fingerprint(src: Sources) -> tuple:
+    """Sizes, file counts and modification times of the input tables (changes invalidate)."""
+    from tillroll.sources.tables import TABLE_NAMES
+    from tillroll.sources.writers import _fs
+    out = []
+    for name in TABLE_NAMES:
+        fs, path = _fs(src.spark, src.path(name))
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        out.append((name, summary.getLength(), summary.getFileCount(),
+                    fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
 class Models:
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> "Models":
+        """The session's model graph for a data folder, reused across queries.
+
+        Layers a query materializes (parsed cells, current files, the daily panel, runs)
+        are then built once per session and input version, as a warehouse keeps its
+        built tables for every report that reads them.  Any change to an input table's
+        files starts a fresh graph.
+        """
+        src = Sources(spark, data_dir)
+        key = (id(spark), data_dir, cfg)
+        fingerprint = _fingerprint(src)
+        hit = _SHARED.get(key)
+        if hit is not None and hit[0] == fingerprint:
+            return hit[1]
+        models = cls(spark, data_dir, cfg, sources=src)
+        _SHARED[key] = (fingerprint, models)
+        return models
+
     def __init__(self, spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG,
                  batch_id: str | None = None, loaded_at: dt.datetime | None = None,
                  cutoff: dt.datetime | None = None, sources: Sources | None = None):
