@@ -144,10 +144,42 @@ def forecast_croston_sba(days: DataFrame, cuts: DataFrame, cfg: RetailConfig = D
 
 
 def all_forecasts(days: DataFrame, cuts: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    return (forecast_mean(days, cuts, cfg)
-            .unionByName(forecast_seasonal_naive(days, cuts, cfg))
-            .unionByName(forecast_last_year(days, cuts, cfg))
-            .unionByName(forecast_croston_sba(days, cuts, cfg)))
+    """Every baseline for every series, cut and test day, built on one grid.
+
+    The grid (series x cut x day, with actuals) is joined once to each per-series
+    feature: trailing means and Croston levels per cut, and the sales of the seasonal
+    and last-year source days.  The same rows as the union of the single forecasts.
+    """
+    k = list(cfg.series_keys)
+    p, lag = cfg.seasonal_period, cfg.last_year_lag
+    longest = max(cfg.mean_windows)
+    windows = _with_cuts(days.where(F.col("usable")), cfg).where(
+        (F.col("d_num") < F.col("cut_start")) & (F.col("d_num") >= F.col("cut_start") - longest))
+    means = windows.groupBy(*k, "cut_start").agg(*[
+        F.avg(F.when(F.col("d_num") >= F.col("cut_start") - n, F.col("sales"))).alias(f"mean_{n}")
+        for n in cfg.mean_windows])
+    levels = croston_levels(days, cuts, cfg)
+    sales = days.select(*k, "d_num", F.col("sales").cast("double").alias("_s"))
+    grid = (_grid(days, cuts, cfg)
+            .join(means, [*k, "cut_start"], "left")
+            .join(levels, [*k, "cut_start"], "left")
+            .withColumn("_naive_day", F.col("cut_start") - p + F.pmod(F.col("d_num") - F.col("cut_start"), F.lit(p)))
+            .withColumn("_ly_day", F.col("d_num") - lag))
+    grid = (grid
+            .join(sales.select(*k, F.col("d_num").alias("_naive_day"), F.col("_s").alias("_naive")),
+                  [*k, "_naive_day"], "left")
+            .join(sales.select(*k, F.col("d_num").alias("_ly_day"), F.col("_s").alias("_ly")),
+                  [*k, "_ly_day"], "left"))
+    croston = F.coalesce((1 - cfg.croston_alpha / 2) * F.col("z") / F.col("p"), F.lit(0.0))
+    methods = ([F.struct(F.lit("zero").alias("method"), F.lit(0.0).alias("forecast"))]
+               + [F.struct(F.lit(f"mean_{n}").alias("method"), F.col(f"mean_{n}").cast("double").alias("forecast"))
+                  for n in cfg.mean_windows]
+               + [F.struct(F.lit("weekly_naive").alias("method"), F.col("_naive").alias("forecast")),
+                  F.struct(F.lit("last_year").alias("method"),
+                           F.when(F.col("d_num") > lag, F.col("_ly")).alias("forecast")),
+                  F.struct(F.lit("croston_sba").alias("method"), croston.cast("double").alias("forecast"))])
+    return grid.select(*k, "cut_start", "d_num", "actual", "usable", F.inline(F.array(*methods))) \
+        .select(*SCORED_COLUMNS, "usable")
 
 
 def scored(forecasts: DataFrame, cuts: DataFrame) -> DataFrame:
