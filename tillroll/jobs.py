@@ -385,8 +385,9 @@ def service_level_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file into a raw table partitioned by feed and week, and log each attempt."""
     batch_id, loaded_at = run_stamp()
-    return loads.load_sales_raw_job(spark, Sources(spark, data_dir), _workspace(spark, "load_sales_raw"),
-                                    batch_id, loaded_at)
+    m = Models.shared(spark, data_dir)
+    return loads.load_sales_raw_job(spark, m.src, _workspace(spark, "load_sales_raw"), batch_id, loaded_at,
+                                    verdicts=m.file_verdicts)
 
 
 def load_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
