@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -24,9 +23,3 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def check_report(rows: list[tuple[str, object, object]]) -> list:
-    """Columns (check_name, affected, evaluated) for a one-row-per-check report."""
-    return [F.struct(F.lit(name).alias("check_name"), F.lit(a) if not hasattr(a, "alias") else a,
-                     F.lit(e) if not hasattr(e, "alias") else e) for name, a, e in rows]
