@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, mixing, privacy, quality, simhash, token_counts, urls
+from tillroll.llm import bpe, chat, mixing, privacy, quality, repeats, simhash, token_counts, urls
 from tillroll.llm.common import count_words, shared_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -96,3 +96,9 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under a unigram model over the rank file's vocabulary."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.with_token_counts(docs, bpe.read_ranks(spark, rank_file()))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 50 bytes or more of an earlier one, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

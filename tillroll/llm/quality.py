@@ -111,7 +111,7 @@ def robust_scatter(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         apart = join_small(rows, now, "group").select("group", *SHAPES, _distance().alias("apart"))
         near = apart.groupBy("group").agg(F.percentile_approx("apart", F.lit(KEPT_SHARE), F.lit(1000)).alias("limit"))
-        core = apart.join(near, "group").where("apart <= limit")
+        core = join_small(apart, shared_table(near, "limits"), "group").where("apart <= limit")
         means = [F.avg(s).alias(f"m{i}") for i, s in enumerate(SHAPES)]
         spread = [(F.covar_pop(SHAPES[i], SHAPES[j]) + (LEAST_VARIANCE if i == j else 0.0)).alias(f"c{i}{j}")
                   for i in range(len(SHAPES)) for j in range(i + 1)]
