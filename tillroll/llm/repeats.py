@@ -25,6 +25,8 @@ from tillroll.llm.common import bound_arrow_batches, shared_table
 TRIGGER = 20
 #: Repeated triggers that may be sent to every task; beyond, triggers are joined by shuffling.
 MOST_TRIGGERS = 5_000_000
+#: Bytes of phrases that a task puts in order at once.
+PORTION = 1 << 22
 _FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -111,34 +113,43 @@ def _phrase_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "trigger bigint, doc bigint, version bigint, start int, bytes binary")
 
 
+def _repeats_in(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """The runs of strings of some triggers that start in an earlier document too."""
+    docs, versions, starts = (rows[c].to_numpy() for c in ("doc", "version", "start"))
+    data = rows["bytes"].combine_chunks()
+    offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1].astype(np.int64)
+    counts = np.diff(offsets) - length + 1
+    row = np.repeat(np.arange(len(rows)), counts)
+    inside = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+    suffixes = rolling_hashes(np.frombuffer(data.buffers()[2], np.uint8)[:offsets[-1]], length)[offsets[row] + inside]
+    order = np.argsort(suffixes, kind="stable")
+    groups = np.flatnonzero(np.append(True, np.diff(suffixes[order]) != 0))
+    earliest = np.minimum.reduceat(docs[row[order]], groups)
+    repeats = np.zeros(len(row), bool)
+    repeats[order] = np.repeat(earliest, np.diff(np.append(groups, len(row)))) < docs[row[order]]
+    opens = repeats & ~(np.append(False, repeats[:-1]) & (inside > 0))
+    closes = repeats & ~(np.append(repeats[1:], False) & np.append(inside[1:] > 0, False))
+    at, end = np.flatnonzero(opens), np.flatnonzero(closes)
+    own = row[at]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(docs[own]), pa.array(versions[own]), pa.array((starts[own] + inside[at]).astype(np.int32)),
+         pa.array((starts[own] + inside[end] + length).astype(np.int32))], ["doc", "version", "start", "end"])
+
+
 def _repeated(rows: DataFrame, length: int) -> DataFrame:
     """Runs of strings that start in an earlier document too; all rows of a trigger are in one partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if len(batch)]
         if not held:
             return
-        table = pa.Table.from_batches(held).combine_chunks()
-        docs, versions, starts = (table[c].to_numpy() for c in ("doc", "version", "start"))
-        data = table["bytes"].combine_chunks()
-        offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1].astype(np.int64)
-        joined = np.frombuffer(data.buffers()[2], np.uint8)
-        counts = np.diff(offsets) - length + 1
-        so_far = np.cumsum(counts) - counts
-        row = np.repeat(np.arange(len(table)), counts)
-        inside = np.arange(len(row)) - so_far[row]
-        suffixes = rolling_hashes(joined[:offsets[-1]], length)[offsets[row] + inside]
-        order = np.argsort(suffixes, kind="stable")
-        groups = np.flatnonzero(np.append(True, np.diff(suffixes[order]) != 0))
-        earliest = np.minimum.reduceat(docs[row[order]], groups)
-        repeats = np.zeros(len(row), bool)
-        repeats[order] = np.repeat(earliest, np.diff(np.append(groups, len(row)))) < docs[row[order]]
-        opens = repeats & ~(np.append(False, repeats[:-1]) & (inside > 0))
-        closes = repeats & ~(np.append(repeats[1:], False) & np.append(inside[1:] > 0, False))
-        at, end = np.flatnonzero(opens), np.flatnonzero(closes)
-        own = row[at]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[own]), pa.array(versions[own]), pa.array((starts[own] + inside[at]).astype(np.int32)),
-             pa.array((starts[own] + inside[end] + length).astype(np.int32))], ["doc", "version", "start", "end"])
+        table = pa.Table.from_batches(held)
+        del held
+        # Equal strings have equal triggers, so portions of the triggers can be looked at one after the other.
+        portions = -(-table["bytes"].nbytes // PORTION)
+        portion = (table["trigger"].to_numpy().view(np.uint64) * _FACTOR >> np.uint64(40)) % np.uint64(portions)
+        for k in range(portions):
+            if len(own := np.flatnonzero(portion == k)):
+                yield _repeats_in(table.take(pa.array(own)), length)
 
     return rows.mapInArrow(run, "doc bigint, version bigint, start int, end int")
 
