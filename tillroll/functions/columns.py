@@ -6,6 +6,8 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,12 @@ from pyspark.sql import functions as F
 def day_number(d: Column | str) -> Column:
     """``d_17`` -> 17; NULL unless the text is ``d_`` followed by digits only."""
     d = F.col(d) if isinstance(d, str) else d
-    return F.when(d.rlike(r"^d_[0-9]+$"), F.substring(d, 3, 12).try_cast("int"))
+    return F.when(d.rlike(r"\Ad_[0-9]+\z"), F.substr(d, F.lit(3)).try_cast("int"))
+
+
+def moment(value: dt.datetime) -> Column:
+    """A point in time without a zone, as written; neither machine nor session shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_key(date: Column | str) -> Column:
@@ -46,7 +53,7 @@ def is_month_day(date: Column | str, days: tuple[tuple[int, int], ...]) -> Colum
 def full_match(col: Column | str, pattern: str) -> Column:
     """Whole-string regular expression test (Spark's ``rlike`` is unanchored)."""
     col = F.col(col) if isinstance(col, str) else col
-    return col.rlike(f"^(?:{pattern})$")
+    return col.rlike(rf"\A(?:{pattern})\z")
 
 
 def pct(affected: Column | str, evaluated: Column | str) -> Column:

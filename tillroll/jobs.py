@@ -371,12 +371,12 @@ def intermittency_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     m, _, _, rows = _scored(spark, data_dir)
-    return inventory.safety_stock(rows, m.daily, inventory.abc_classes(m.daily))
+    return inventory.safety_stock(rows, m.daily, inventory.intermittency_classes(m.daily))
 
 
 def service_level_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     m, _, _, rows = _scored(spark, data_dir)
-    stock = inventory.safety_stock(rows, m.daily, inventory.abc_classes(m.daily))
+    stock = inventory.safety_stock(rows, m.daily, inventory.intermittency_classes(m.daily))
     return inventory.service_level_curve(rows, stock, m.daily)
 
 

@@ -262,8 +262,9 @@ def backtest_wrmsse(rows: DataFrame, days: DataFrame, cfg: RetailConfig = DEFAUL
     scale = diffs.groupBy(*k, "cut_start").agg(F.avg(F.col("_d") * F.col("_d")).alias("scale"))
     recent = train.where(F.col("d_num") >= F.col("cut_start") - cfg.horizon) \
         .groupBy(*k, "cut_start").agg(F.sum(F.col("sales") * F.col("sell_price")).alias("rev"))
+    # As doubles: a decimal quotient would round the share of a small series to zero.
     weights = recent.withColumn("weight", F.try_divide(
-        F.col("rev"), F.sum("rev").over(Window.partitionBy("cut_start"))).cast("double"))
+        F.col("rev").cast("double"), F.sum("rev").over(Window.partitionBy("cut_start")).cast("double")))
     mse = rows.groupBy(*k, "cut_start", "method").agg(
         F.avg((F.col("forecast") - F.col("actual")) ** 2).alias("mse"))
     per = mse.join(scale, [*k, "cut_start"]).join(weights, [*k, "cut_start"]) \

@@ -10,7 +10,7 @@ row per series, and the price join and the per-series median window share that l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG, RetailConfig
@@ -91,6 +91,10 @@ def int_sales_daily(stg_sales: DataFrame, stg_cal: DataFrame, prices: DataFrame,
             ))
 
 
+def is_usable() -> Column:
+    return ~F.col("is_pre_launch") & ~F.col("is_christmas_closed") & ~F.col("is_store_closed")
+
+
 def usable(daily: DataFrame) -> DataFrame:
     """Trading days: not pre-launch, not Christmas, not a store closure (spikes are kept)."""
-    return daily.where(~F.col("is_pre_launch") & ~F.col("is_christmas_closed") & ~F.col("is_store_closed"))
+    return daily.where(is_usable())

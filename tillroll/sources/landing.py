@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG, RetailConfig
+from tillroll.functions.columns import moment
 from tillroll.functions.csv import csv_fields, raw_fields, unquote
 
 # Integer day cells: an optional sign and digits.
@@ -148,7 +149,7 @@ def long_from_cells(cells: DataFrame, chosen: DataFrame, batch_id: str, loaded_a
     return picked.where(F.col("value").isNotNull()).select(
         *cfg.id_columns, "d", F.col("value").alias("sales"), F.col("week_idx").cast("int").alias("week_idx"),
         "feed", F.col("file_name").alias("_source_file"),
-        F.lit(batch_id).alias("_batch_id"), F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
+        F.lit(batch_id).alias("_batch_id"), moment(loaded_at).alias("_loaded_at"))
 
 
 def lines_from_cells(cells: DataFrame, chosen: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -167,7 +168,7 @@ def current_files(verdicts: DataFrame, cutoff: dt.datetime | None = None) -> Dat
     """
     ok = verdicts.where(F.col("loads"))
     if cutoff is not None:
-        ok = ok.where(F.col("landed_at") <= F.lit(cutoff))
+        ok = ok.where(F.col("landed_at") <= moment(cutoff))
     w = Window.partitionBy("feed", "week_idx").orderBy(F.col("landed_at").desc(), F.col("file_name").desc())
     return ok.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -194,7 +195,7 @@ def raw_rows(split: DataFrame, batch_id: str, loaded_at: dt.datetime,
         (F.col("line_no") - 1).cast("long").alias("_source_row"),
         cells.cast("map<string,bigint>").alias("cells"),
         F.lit(batch_id).alias("_batch_id"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+        moment(loaded_at).alias("_loaded_at"),
     )
 
 
@@ -213,7 +214,7 @@ def long_rows(split: DataFrame, batch_id: str, loaded_at: dt.datetime,
         "feed",
         F.col("file_name").alias("_source_file"),
         F.lit(batch_id).alias("_batch_id"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+        moment(loaded_at).alias("_loaded_at"),
     )
 
 
@@ -237,5 +238,5 @@ def log_entries(verdicts: DataFrame, batch_id: str, loaded_at: dt.datetime,
         F.lit(flow_id).alias("flow_id"),
         F.col("error_message"),
         F.lit(batch_id).alias("batch_id"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        moment(loaded_at).alias("loaded_at"),
     )
