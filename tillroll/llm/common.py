@@ -55,6 +55,11 @@ def bound_arrow_batches(spark: SparkSession, size: str = "16m") -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
+def over_all_tasks(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal few rows that stand for many over all tasks; adaptive execution would put them in one."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 #: Rows of a table that may be sent to every task.
 MOST_SENT = 200_000
 

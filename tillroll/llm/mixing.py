@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import count_words, join_small, let, shared_table
+from tillroll.llm.common import count_words, join_small, let, over_all_tasks, shared_table
 
 WEIGHTS = (5, 2, 1)
 #: A document is taken at most so many times.
@@ -83,7 +83,7 @@ def _slots(targets: DataFrame, block: int, shard: int, seed: int) -> DataFrame:
     planned = planned.withColumns({"first": F.coalesce(F.sum("slots").over(earlier), F.lit(0)), "all": F.sum("slots").over(everyone)})
     runs = planned.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOT_RUN))))
     numbers = F.sequence(F.col("run") * SLOT_RUN, F.least(F.col("slots"), (F.col("run") + 1) * SLOT_RUN) - 1)
-    slots = runs.repartition("source", "run").withColumn("k", F.explode(numbers))
+    slots = over_all_tasks(runs, "source", "run").withColumn("k", F.explode(numbers))
     last = (F.col("k") == F.col("slots") - 1) & (F.col("rest") % block > 0)
     where = permute(F.col("first") + F.col("k"), F.col("all"), F.lit(seed))
     return slots.select("source", permute(F.col("k") % F.col("blocks"), F.col("blocks"), F.xxhash64("source", F.lit(seed))).alias("block"),
@@ -105,7 +105,8 @@ def mix(sized: DataFrame, block: int = 128, shard: int = 4096, seed: int = 7) ->
     end = F.col("start") + F.col("size")
     held = placed.where("size > 0").select("doc_id", "source", "start", "size", F.explode(
         F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block"))
-    slots = _slots(targets, block, shard, seed).withColumnsRenamed({"source": "s", "block": "b"})
+    # Written, so that the join goes by the slots' real size.
+    slots = shared_table(_slots(targets, block, shard, seed), "mix-slots").withColumnsRenamed({"source": "s", "block": "b"})
     joined = held.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     first = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
     last = F.least(F.col("block") * block + F.col("words") - F.col("start"), F.col("size"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import bound_arrow_batches, let, lower_ascii, shared_table, words
+from tillroll.llm.common import bound_arrow_batches, let, lower_ascii, over_all_tasks, shared_table, words
 from tillroll.llm.components import components
 
 POINT_BITS = 31
@@ -87,7 +87,7 @@ def links(prints: DataFrame, most: int = 3) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints that differ in at most ``most`` (up to three) bits."""
     if not 0 <= most <= 3:
         raise ValueError("two halves find fingerprints that differ in three bits at most")
-    points = _points(prints.select("fingerprint").distinct())
+    points = _points(over_all_tasks(prints.select("fingerprint").distinct(), "fingerprint"))
     home = points.select(F.col("fingerprint").alias("a"), F.col("point").bitwiseXOR(_flip(F.col("wrong"))).alias("anchor"))
     # The code words within two bits: one bit away the home, two bits away one for each pair
     # of positions whose exclusive or is the syndrome.
