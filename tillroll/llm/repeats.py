@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import bound_arrow_batches, shared_table
 
 TRIGGER = 20
-#: Repeated triggers that may be sent to every task; beyond, triggers are joined by shuffling.
-MOST_TRIGGERS = 5_000_000
+#: Words of 64 bits, four triggers each, in the largest filter that is sent to every task (128 MB);
+#: beyond, phrases are joined with the repeated triggers by shuffling.
+MOST_WORDS = 1 << 24
 #: Bytes of phrases that a task puts in order at once.
 PORTION = 1 << 22
 _FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -82,7 +83,7 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     # Rows without an id come last.
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(order.alias("doc"), F.xxhash64(whole).alias("version"), whole.cast("binary").alias("data"))
+    return docs.select(order.alias("doc"), F.hash(whole).alias("version"), whole.cast("binary").alias("data"))
 
 
 def _triggers(texts: DataFrame, length: int) -> DataFrame:
@@ -95,13 +96,43 @@ def _triggers(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("data").mapInArrow(run, "trigger bigint")
 
 
-def _phrase_rows(texts: DataFrame, length: int) -> DataFrame:
-    """Every phrase with the place of its first string and the bytes of all its strings."""
+def _marks(triggers: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of each trigger in a Bloom filter, and its three bits there."""
+    x = _mixed(triggers.view(np.uint64), np.uint64(1)) * _FACTOR
+    one, low = np.uint64(1), np.uint64(63)
+    bits = one << (x >> np.uint64(58)) | one << (x >> np.uint64(52) & low) | one << (x >> np.uint64(46) & low)
+    return (x >> np.uint64(20) & np.uint64(words - 1)).astype(np.int64), bits
+
+
+def _filter(triggers: DataFrame, words: int) -> np.ndarray:
+    """A Bloom filter of all triggers, put together by word before its words reach Spark's driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, bits = _marks(batch.column("trigger").to_numpy(), words)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(bits.view(np.int64))], ["word", "bits"])
+
+    found = triggers.mapInArrow(run, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(words, np.uint64)
+    filled[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return filled
+
+
+def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray | None) -> DataFrame:
+    """Phrases with the place of their first string and the bytes of all their strings.
+
+    With the filter ``repeated``, those whose trigger comes once are left out, all but a few.
+    """
+    shared = None if repeated is None else texts.sparkSession.sparkContext.broadcast(repeated)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             parts, own = [], []
             for data in batch.column("data").to_pylist():
                 triggers, first, last = phrases(np.frombuffer(data, np.uint8), length)
+                if shared is not None:
+                    word, bits = _marks(triggers, len(shared.value))
+                    again = shared.value[word] & bits == bits
+                    triggers, first, last = triggers[again], first[again], last[again]
                 own += [data[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
                 parts.append((triggers, first))
             row = np.repeat(np.arange(len(parts)), [len(first) for _, first in parts])
@@ -110,7 +141,7 @@ def _phrase_rows(texts: DataFrame, length: int) -> DataFrame:
                  batch.column("version").take(pa.array(row)), pa.array(np.concatenate([first for _, first in parts]).astype(np.int32)),
                  pa.array(own, pa.binary())], ["trigger", "doc", "version", "start", "bytes"])
 
-    return texts.mapInArrow(run, "trigger bigint, doc bigint, version bigint, start int, bytes binary")
+    return texts.mapInArrow(run, "trigger bigint, doc bigint, version int, start int, bytes binary")
 
 
 def _repeats_in(rows: pa.Table, length: int) -> pa.RecordBatch:
@@ -151,7 +182,7 @@ def _repeated(rows: DataFrame, length: int) -> DataFrame:
             if len(own := np.flatnonzero(portion == k)):
                 yield _repeats_in(table.take(pa.array(own)), length)
 
-    return rows.mapInArrow(run, "doc bigint, version bigint, start int, end int")
+    return rows.mapInArrow(run, "doc bigint, version int, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,8 +195,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     bound_arrow_batches(docs.sparkSession)
     texts = _texts(docs, doc_id, text)
     often = shared_table(_triggers(texts, length).groupBy("trigger").count().where("count > 1").select("trigger"), "triggers")
-    few = often.count() <= MOST_TRIGGERS
-    shared = _phrase_rows(texts, length).join(F.broadcast(often) if few else often, "trigger", "left_semi")
+    words = 1 << max(10, (often.count() // 4).bit_length())
+    if words <= MOST_WORDS:
+        shared = _phrase_rows(texts, length, _filter(often, words))
+    else:
+        shared = _phrase_rows(texts, length, None).join(often, "trigger", "left_semi")
     spans = _repeated(shared.select("trigger", "doc", "version", "start", "bytes").repartition("trigger"), length)
     found = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = found.withColumnsRenamed({"doc": "d", "version": "v"})
