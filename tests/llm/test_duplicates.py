@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 
 from tillroll.llm import components, repeats, simhash
@@ -48,13 +49,14 @@ def brute_force(docs, length):
     return kept
 
 
-def test_repeated_passages_go_byte_by_byte(spark):
+@pytest.mark.parametrize("most_together", [repeats.MOST_TOGETHER, 8, 1])
+def test_repeated_passages_go_byte_by_byte(spark, most_together):
     rng = random.Random(4)
     passages = ["".join(rng.choices("abcdé ", k=rng.randint(30, 200))) for _ in range(12)]
     texts = {k: "".join(rng.choices(passages + ["x", "zz", ""], k=rng.randint(0, 5))) for k in range(60)}
     texts |= {60: "a" * 49, 61: "a" * 400, 62: "a" * 120, 63: ""}
     rows = [*texts.items(), (64, None), (None, texts[5])]
-    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), most_together=most_together).collect()
     kept = brute_force({k: t.encode() for k, t in texts.items()}, 50)
     assert len(found) == len(rows)
     for row in found:

@@ -9,6 +9,10 @@ bytes holds a trigger, its least one, and equal strings hold it at the same plac
 First the triggers are counted.  Only phrases whose trigger comes in several documents can
 repeat (about a sixth); they travel with the bytes around them to the task of their trigger,
 where the suffixes of all phrases are put in order and the first document of each is found.
+
+A passage that very many documents hold would bring all of them to one task.  So phrases of
+common triggers are taken apart into their strings, whose first documents Spark aggregates
+before any shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +31,17 @@ TRIGGER = 20
 #: Words of 64 bits, four triggers each, in the largest filter that is sent to every task (128 MB);
 #: beyond, phrases are joined with the repeated triggers by shuffling.
 MOST_WORDS = 1 << 24
+#: Triggers in more documents than this are common.
+MOST_TOGETHER = 10_000
 #: Bytes of phrases that a task puts in order at once.
 PORTION = 1 << 22
 _FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+def _bytes_of(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8)
+
+
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = a * _FACTOR + b
     x ^= x >> np.uint64(32)
@@ -90,7 +101,7 @@ def _triggers(texts: DataFrame, length: int) -> DataFrame:
     """Every distinct trigger of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            found = [np.unique(phrases(np.frombuffer(data, np.uint8), length)[0]) for data in batch.column("data").to_pylist()]
+            found = [np.unique(phrases(_bytes_of(data), length)[0]) for data in batch.column("data").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["trigger"])
 
     return texts.select("data").mapInArrow(run, "trigger bigint")
@@ -117,10 +128,40 @@ def _filter(triggers: DataFrame, words: int) -> np.ndarray:
     return filled
 
 
-def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray | None) -> DataFrame:
+def _holds(marked: np.ndarray, triggers: np.ndarray) -> np.ndarray:
+    """Which triggers a Bloom filter holds, and a few more: the same ones in every text."""
+    word, bits = _marks(triggers, len(marked))
+    return marked[word] & bits == bits
+
+
+def _common_repeats(texts: DataFrame, length: int, common: Broadcast) -> DataFrame:
+    """Strings of common triggers that start in an earlier document too, each as a span."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = []
+            for data in map(_bytes_of, batch.column("data").to_pylist()):
+                triggers, first, last = phrases(data, length)
+                own = _holds(common.value, triggers)
+                edges = np.zeros(len(data) + 1, np.int8)
+                edges[first[own]] += 1
+                edges[last[own] + 1] -= 1
+                starts = np.flatnonzero(np.cumsum(edges))
+                parts.append((rolling_hashes(data, length)[starts].view(np.int64) if len(starts) else starts, starts))
+            row = pa.array(np.repeat(np.arange(len(parts)), [len(starts) for _, starts in parts]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([strings for strings, _ in parts])), batch.column("doc").take(row), batch.column("version").take(row),
+                 pa.array(np.concatenate([starts for _, starts in parts]).astype(np.int32))], ["string", "doc", "version", "start"])
+
+    strings = shared_table(texts.mapInArrow(run, "string bigint, doc bigint, version int, start int"), "common-strings")
+    earliest = strings.groupBy("string").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
+    return strings.join(earliest, "string").where("earliest < doc").select("doc", "version", "start", (F.col("start") + length).alias("end"))
+
+
+def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray | None, common: Broadcast) -> DataFrame:
     """Phrases with the place of their first string and the bytes of all their strings.
 
-    With the filter ``repeated``, those whose trigger comes once are left out, all but a few.
+    Those of ``common`` triggers are left out.  With the filter ``repeated``, those whose
+    trigger comes once are left out too, all but a few.
     """
     shared = None if repeated is None else texts.sparkSession.sparkContext.broadcast(repeated)
 
@@ -128,11 +169,11 @@ def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray | None) ->
         for batch in filter(len, batches):
             parts, own = [], []
             for data in batch.column("data").to_pylist():
-                triggers, first, last = phrases(np.frombuffer(data, np.uint8), length)
+                triggers, first, last = phrases(_bytes_of(data), length)
+                chosen = ~_holds(common.value, triggers)
                 if shared is not None:
-                    word, bits = _marks(triggers, len(shared.value))
-                    again = shared.value[word] & bits == bits
-                    triggers, first, last = triggers[again], first[again], last[again]
+                    chosen &= _holds(shared.value, triggers)
+                triggers, first, last = triggers[chosen], first[chosen], last[chosen]
                 own += [data[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
                 parts.append((triggers, first))
             row = np.repeat(np.arange(len(parts)), [len(first) for _, first in parts])
@@ -185,22 +226,30 @@ def _repeated(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "doc bigint, version int, start int, end int")
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
+                   most_together: int = MOST_TOGETHER) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) of every row.
 
     Strings are judged on the input, not on what is left, and never cross documents.  Null
     texts are empty.  Rows that share an id don't remove each other's bytes; rows without an
-    id come after all others.  Offsets are in bytes of UTF-8.
+    id come after all others.  Offsets are in bytes of UTF-8.  ``most_together`` only says how
+    many documents one task compares at once; the result is the same.
     """
     bound_arrow_batches(docs.sparkSession)
     texts = _texts(docs, doc_id, text)
-    often = shared_table(_triggers(texts, length).groupBy("trigger").count().where("count > 1").select("trigger"), "triggers")
-    words = 1 << max(10, (often.count() // 4).bit_length())
+    often = shared_table(_triggers(texts, length).groupBy("trigger").count().where("count > 1"), "triggers")
+    counts = often.agg(F.count("*").alias("all"), F.count_if(F.col("count") > most_together).alias("common")).first()
+    words, common_words = (1 << max(10, (n // 4).bit_length()) for n in (counts["all"], counts.common))
+    # A filter that is too full holds further triggers, which are then treated as common everywhere.
+    common = texts.sparkSession.sparkContext.broadcast(
+        _filter(often.where(F.col("count") > most_together).select("trigger"), min(common_words, MOST_WORDS)))
     if words <= MOST_WORDS:
-        shared = _phrase_rows(texts, length, _filter(often, words))
+        shared = _phrase_rows(texts, length, _filter(often.select("trigger"), words), common)
     else:
-        shared = _phrase_rows(texts, length, None).join(often, "trigger", "left_semi")
+        shared = _phrase_rows(texts, length, None, common).join(often, "trigger", "left_semi")
     spans = _repeated(shared.select("trigger", "doc", "version", "start", "bytes").repartition("trigger"), length)
+    if counts.common:
+        spans = spans.union(_common_repeats(texts, length, common))
     found = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = found.withColumnsRenamed({"doc": "d", "version": "v"})
     joined = texts.join(found, (F.col("doc") == F.col("d")) & (F.col("version") == F.col("v")), "left")
