@@ -25,6 +25,7 @@ from tillroll.operators import contracts, diagnostics, forecast, inventory, pric
 from tillroll.plans import loads
 from tillroll.plans.models import Models, run_stamp
 from tillroll.plans.refresh import weekly_refresh as _weekly_refresh
+from tillroll.plans.suite import REQUIRED, default_suite
 from tillroll.session import materialize, new_work_dir
 from tillroll.sources import landing, writers
 from tillroll.sources.tables import Sources, load_store_closures as _load_store_closures
@@ -159,9 +160,9 @@ def assert_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full contract suite over the built tables as (table_name, check_name, failures, passed)."""
-    from tillroll.plans.suite import default_suite
     m = Models.shared(spark, data_dir)
-    return default_suite(m)
+    tables = {name: getattr(m, name) for name in REQUIRED if name != "sales_raw"}
+    return default_suite(tables | {"sales_raw": m.raw_lines})
 
 
 # ---- quality reports ---------------------------------------------------------------------------
@@ -376,8 +377,7 @@ def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_level_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     m, _, _, rows = _scored(spark, data_dir)
-    stock = inventory.safety_stock(rows, m.daily, inventory.intermittency_classes(m.daily))
-    return inventory.service_level_curve(rows, stock, m.daily)
+    return inventory.service_level_curve(rows, m.daily, inventory.intermittency_classes(m.daily))
 
 
 # ---- loads, refreshes and gates -------------------------------------------------------------------

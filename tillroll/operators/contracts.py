@@ -1,4 +1,4 @@
-"""Data contracts: assertions that return the violating rows, and suites over them.
+"""Data contracts: assertions that return the violating rows.
 
 Each assertion is an operator (a DataFrame of violations; empty means pass), so the
 same code gates publishing and serves as a report.  Row rules are evaluated many per
@@ -7,13 +7,10 @@ scan as conditional counts; NULL results pass, as declared constraints do.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG, RetailConfig
-from tillroll.operators.common import union_all
 
 
 # ---- generic assertions -------------------------------------------------------------------
@@ -161,46 +158,3 @@ def validate_obt(fact: DataFrame, joined: DataFrame) -> DataFrame:
              [("equal_state", F.col("equal_state"))]
     pairs = F.array(*[F.struct(F.lit(n).alias("check_name"), e.cast("long").alias("failures")) for n, e in checks])
     return wide.select(F.inline(pairs)).withColumn("passed", F.col("failures") == 0)
-
-
-# ---- suites ----------------------------------------------------------------------------------
-
-@dataclass(frozen=True)
-class Check:
-    table: str
-    name: str
-    kind: str
-    args: tuple = ()
-
-
-def evaluate(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    """Failures of one declared check as a one-row (table, check, failures) DataFrame."""
-    df = tables[check.table]
-    kind, args = check.kind, check.args
-    if kind == "not_null":
-        bad = not_null(df, args[0])
-    elif kind == "unique":
-        bad = unique(df, args[0])
-    elif kind == "unique_combination":
-        bad = duplicate_keys(df, list(args))
-    elif kind == "accepted_values":
-        bad = accepted_values(df, args[0], list(args[1]))
-    elif kind == "relationships":
-        bad = relationships(df, args[0], tables[args[1]], args[2])
-    elif kind == "accepted_range":
-        bad = accepted_range(df, args[0], args[1], args[2])
-    elif kind == "expression_is_true":
-        bad = expression_is_true(df, args[0], args[1] if len(args) > 1 else None)
-    elif kind == "equal_rowcount":
-        bad = equal_rowcount(df, tables[args[0]])
-    else:
-        raise ValueError(f"unknown check kind {kind}")
-    return bad.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(check.table).alias("table_name"), F.lit(check.name).alias("check_name"), "failures")
-
-
-def run_checks(checks: list[Check], tables: dict[str, DataFrame],
-               extra: list[DataFrame] | None = None) -> DataFrame:
-    """Evaluate a suite to (table_name, check_name, failures, passed)."""
-    parts = [evaluate(c, tables) for c in checks] + list(extra or [])
-    return union_all(parts).withColumn("passed", F.col("failures") == 0)
