@@ -80,6 +80,22 @@ def test_revealing_words_are_found_and_taken_out(spark):
     assert not any(found[k].terms or found[k].base for k in found if k >= 10)
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # A made-up address and name; one of their texts is copied many times.
+    fillers = "one two three four five six seven eight nine ten eleven twelve".split()
+    rows = [(k, f"{fillers[k]} Zorblax wrote {fillers[k + 1]} me@mail.test") for k in [*range(5), *[5] * 100]]
+    rows += [(10 + k, f"wrote {fillers[k % 12]} and {fillers[k % 7]}") for k in range(900)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    assert all([t.value for t in r.terms] == (["zorblax"] if r.row.doc_id < 10 else []) for r in found)
+
+
+def test_copies_alone_do_not_reveal(spark):
+    # A made-up address in copies of one text.
+    rows = [(k, "Zorblax wrote me@mail.test") for k in range(20)] + [(30 + k, f"other {k}") for k in range(50)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
+    assert not any(r.terms for r in found.collect())
+
+
 def test_likeness_is_the_share_of_common_paragraphs(spark):
     rng = random.Random(9)
     lines = [f"line {k}" for k in range(400)]

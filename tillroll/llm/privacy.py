@@ -3,9 +3,9 @@ r"""Personal data: patterns, and the words that give protected entities away.
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Then the corpus shows
 which words near such an entity reveal it: pointwise mutual information of word and entity,
 as a share of the entity's own information content, is the part of the entity that a reader
-of the word learns.  Words above a disclosure threshold are marked as well.  Only words that
-stand beside an entity in several different surroundings count, so copies of one text don't
-make its words revealing.
+of the word learns.  Words above a disclosure threshold are marked as well.  All documents count,
+copies too, but only words that stand beside an entity in several different surroundings can
+reveal it, so copies of one text don't make its words revealing.
 
 The regular expressions equal the plain ones in ``KINDS`` but look at each run of characters
 once (possessive repeats, no start inside a run), so long runs cost linear time.
@@ -124,10 +124,11 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text", thr
 
     entities = found.select("row_no", F.explode("near").alias("n")).select("row_no", "n.entity", "n.words").withColumn(
         "place", F.xxhash64(F.transform("words", lambda w: w.value)))
-    often = entities.groupBy("entity").agg(F.count_distinct("place").alias("seen")).where(F.col("seen") >= support)
+    often = entities.groupBy("entity").agg(F.count_distinct("place").alias("places"), F.count_distinct("row_no").alias("seen")) \
+        .where(F.col("places") >= support).drop("places")
     pairs = entities.join(often, "entity").select("entity", "seen", "row_no", "place", F.explode("words").alias("w"))
     together = pairs.groupBy("entity", "seen", F.col("w.value").alias("word")).agg(
-        F.count_distinct("place").alias("both")).where(F.col("both") >= support)
+        F.count_distinct("place").alias("places"), F.count_distinct("row_no").alias("both")).where(F.col("places") >= support)
     together = shared_table(together, "word-pairs")
     none = F.array().cast(f"array<{_SPAN}>")
     if together.isEmpty():
