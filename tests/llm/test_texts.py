@@ -96,6 +96,17 @@ def test_copies_alone_do_not_reveal(spark):
     assert not any(r.terms for r in found.collect())
 
 
+def test_revealing_words_are_marked_all_over_the_document(spark):
+    # A made-up name far from the made-up address in the signature, also as a part of the address.
+    fillers = "one two three four five six seven eight nine ten eleven twelve".split()
+    rows = [(k, f"Dear ZORBLAX,\n{' '.join(fillers[k:k + 6] * 10)}\nzorblax, Zorblaxian\nzorblax@mail.test") for k in range(6)]
+    rows += [(10 + k, f"dear {' '.join(fillers)}") for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in privacy.find_personal_data(docs, ["doc_id", "text"]).where("row.doc_id < 10").collect():
+        assert [r.row.text[t.start:t.end] for t in r.terms] == ["ZORBLAX", "zorblax", "Zorblaxian"]
+        assert r.terms[0].start == 5 and r.terms[-1].end < r.base[0].start
+
+
 def test_likeness_is_the_share_of_common_paragraphs(spark):
     rng = random.Random(9)
     lines = [f"line {k}" for k in range(400)]

@@ -1,11 +1,12 @@
 r"""Personal data: patterns, and the words that give protected entities away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Then the corpus shows
-which words near such an entity reveal it: pointwise mutual information of word and entity,
-as a share of the entity's own information content, is the part of the entity that a reader
-of the word learns.  Words above a disclosure threshold are marked as well.  All documents count,
-copies too, but only words that stand beside an entity in several different surroundings can
-reveal it, so copies of one text don't make its words revealing.
+which words of the documents that hold such an entity reveal it: pointwise mutual information
+of word and entity, as a share of the entity's own information content, is the part of the
+entity that a reader of the word learns.  Words above a disclosure threshold are marked as well,
+wherever they stand in these documents.  All documents count, copies too, but only words that
+share several different texts with an entity can reveal it, so copies of one text don't make
+its words revealing.
 
 The regular expressions equal the plain ones in ``KINDS`` but look at each run of characters
 once (possessive repeats, no start inside a run), so long runs cost linear time.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import let, lower_ascii, shared_table
+from tillroll.llm.common import join_small, let, lower_ascii, shared_table
 
 #: Kind and pattern, in the order in which kinds are listed:
 #: email [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
@@ -94,56 +95,54 @@ def pattern_spans(text: Column) -> Column:
         F.concat(*(_spans_of(kind, rank, whole) for rank, kind in enumerate(KINDS)))))
 
 
-def _surroundings(text: Column, span: Column, reach: int) -> Column:
-    """The words within ``reach`` characters of a span, with their places in the text."""
-    before = F.greatest(span.start - reach, F.lit(0))
-    left = F.substr(text, before + 1, span.start - before)
-    right = F.substr(text, span.end + 1, F.lit(reach))
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(lower_ascii(text), F.lit(_WORD), F.lit(0)))
 
-    def moved(words: Column, by: Column) -> Column:
-        return F.transform(words, lambda w: F.struct((w.start + by).alias("start"), (w.end + by).alias("end"),
-                                                     lower_ascii(w.value).alias("value")))
 
-    return F.concat(moved(locate(left, _WORD), before), moved(locate(right, _WORD), span.end))
+def _places(text: Column, words: Column, base: Column) -> Column:
+    """Every place of the given words in a text, outside the spans ``base``."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?i:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    outside = F.filter(locate(text, pattern), lambda w: ~F.exists(base, lambda s: (w.start < s.end) & (s.start < w.end)))
+    return F.transform(outside, lambda w: w.withField("value", lower_ascii(w.value)))
 
 
-def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text", threshold: float = 0.8, support: int = 3,
-                       reach: int = 60) -> DataFrame:
+def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text", threshold: float = 0.8, support: int = 3) -> DataFrame:
     """``row`` with the columns ``keep`` of every document, and its spans ``base`` and ``terms``.
 
-    ``base`` holds the pattern matches, ``terms`` the revealing words near them, both sorted by
-    start.  ``threshold`` is the share of an entity's information that a word may disclose,
-    ``support`` the number of different surroundings that must show word and entity together.
-    A null or empty text has no spans; repeated rows have the same ones.
+    ``base`` holds the pattern matches, ``terms`` every place of a word that reveals one of the
+    document's entities, both sorted by start.  ``threshold`` is the share of an entity's
+    information that a word may disclose, ``support`` the number of different texts that must
+    hold word and entity together.  A null or empty text has no spans; repeated rows have the
+    same ones.
     """
-    near = F.transform("base", lambda s: F.struct(
-        F.sha2(F.concat_ws(":", s.kind, F.lower(s.value)), 256).alias("entity"), _surroundings(F.col("whole"), s, reach).alias("words")))
     spans = docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_no"),
                         F.coalesce(F.col(text), F.lit("")).alias("whole"), pattern_spans(F.col(text)).alias("base"))
-    found = shared_table(spans.select("row", "row_no", "base", near.alias("near")), "personal-data")
-
-    entities = found.select("row_no", F.explode("near").alias("n")).select("row_no", "n.entity", "n.words").withColumn(
-        "place", F.xxhash64(F.transform("words", lambda w: w.value)))
-    often = entities.groupBy("entity").agg(F.count_distinct("place").alias("places"), F.count_distinct("row_no").alias("seen")) \
-        .where(F.col("places") >= support).drop("places")
-    pairs = entities.join(often, "entity").select("entity", "seen", "row_no", "place", F.explode("words").alias("w"))
-    together = pairs.groupBy("entity", "seen", F.col("w.value").alias("word")).agg(
-        F.count_distinct("place").alias("places"), F.count_distinct("row_no").alias("both")).where(F.col("places") >= support)
-    together = shared_table(together, "word-pairs")
+    found = shared_table(spans.select("row", "row_no", "base", F.when(F.size("base") > 0, F.col("whole")).alias("whole")), "personal-data")
+    rows = found.count()
+
+    keys = F.array_distinct(F.transform("base", lambda s: F.sha2(F.concat_ws(":", s.kind, F.lower(s.value)), 256)))
+    holders = found.where(F.size("base") > 0).select("row_no", F.explode(keys).alias("entity"), F.xxhash64(_distinct_words(F.col("whole"))).alias("wording"))
+    often = holders.groupBy("entity").agg(F.count("*").alias("held"), F.count_distinct("wording").alias("wordings")) \
+        .where((F.col("wordings") >= support) & (F.col("held") < rows)).select("entity", "held")
+    held = holders.join(often, "entity").groupBy("row_no", "wording").agg(F.collect_list(F.struct("entity", "held")).alias("entities"))
+    texts = shared_table(held.join(found.select("row_no", "whole"), "row_no").select(
+        "row_no", "wording", "entities", _distinct_words(F.col("whole")).alias("words")), "entity-texts")
+    pairs = texts.select("row_no", "wording", F.explode("entities").alias("e"), "words").select(
+        "row_no", "wording", "e.entity", "e.held", F.explode("words").alias("word"))
+    together = shared_table(pairs.groupBy("entity", "held", "word").agg(
+        F.count("*").alias("both"), F.count_distinct("wording").alias("wordings")).where(F.col("wordings") >= support), "word-pairs")
     none = F.array().cast(f"array<{_SPAN}>")
     if together.isEmpty():
         return found.select("row", "base", none.alias("terms"))
 
-    rows = F.lit(found.count()).cast("double")
-    corpus = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        lower_ascii(F.coalesce(F.col(text), F.lit(""))), F.lit(_WORD), F.lit(0)))).alias("word"))
-    known = corpus.groupBy("word").agg(F.count("*").alias("texts"))
-    told = F.log(F.col("both") * rows / (F.col("seen") * F.col("texts"))) / F.log(rows / F.col("seen"))
-    revealing = together.where(F.col("seen") < rows).join(known, "word").where(told >= threshold).select(
-        F.col("entity").alias("e"), "word")
-    terms = pairs.join(revealing, (F.col("entity") == F.col("e")) & (F.col("w.value") == F.col("word"))) \
-        .groupBy("row_no").agg(F.array_sort(F.collect_set("w")).alias("terms"))
-    return found.join(terms, "row_no", "left").select("row", "base", F.coalesce("terms", none).alias("terms"))
+    known = docs.select(F.explode(_distinct_words(F.coalesce(F.col(text), F.lit("")))).alias("word")).groupBy("word").agg(
+        F.count("*").alias("texts"))
+    told = F.log(F.col("both") * F.lit(float(rows)) / (F.col("held") * F.col("texts"))) / F.log(F.lit(float(rows)) / F.col("held"))
+    revealing = shared_table(together.join(known, "word").where(told >= threshold).select("entity", "word"), "revealing-words")
+    words = join_small(pairs.select("row_no", "entity", "word"), revealing, ["entity", "word"]).groupBy("row_no").agg(
+        F.collect_set("word").alias("words"))
+    terms = F.when(F.size("words") > 0, _places(F.col("whole"), F.col("words"), F.col("base"))).otherwise(none)
+    return found.join(words, "row_no", "left").select("row", "base", terms.alias("terms"))
 
 
 def all_spans(base: Column, terms: Column) -> Column:
