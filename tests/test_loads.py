@@ -62,6 +62,19 @@ def test_failed_week_keeps_previous_rows(spark):
     assert any(r["status"] == "FAILED" and r["rows_loaded"] == 0 for r in log)
 
 
+def test_loading_a_week_again_up_to_an_earlier_time(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    good = landing.file_verdicts(src.landing_files, src.landing_lines).where("loads").orderBy("landed_at", "file_name").collect()
+    weeks = {}
+    for v in good:
+        weeks.setdefault((v["feed"], v["week_idx"]), []).append(v)
+    (feed, week), (first, *_, last) = next((k, v) for k, v in weeks.items() if len(v) > 1 and v[0]["landed_at"] < v[-1]["landed_at"])
+    ws = _ws()
+    for batch, file in enumerate([last, first, last]):
+        rows = loads.load_sales_week_job(spark, src, ws, feed, week, file["landed_at"], f"b{batch}", T).collect()
+        assert rows and {r["_source_file"] for r in rows} == {file["file_name"]}
+
+
 def test_week_out_of_range_loads_nothing(spark):
     src = Sources(spark, data_dir("sf0.001"))
     ws = _ws()
