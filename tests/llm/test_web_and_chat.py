@@ -30,6 +30,23 @@ def test_reputation_needs_evidence(spark):
     assert urls.judge(pages, []).where("host = 'spam.test' and verdict = 'block'").count() == 60
 
 
+def test_spam_terms_block_their_host(spark):
+    # Made-up pages.
+    rows = [("http://m.casino-win.example.com/a", "<title>Fine</title>")] * 20 + [("http://dull.example.com/b", "<TITLE>Win at\nPoker</TITLE>")] * 20
+    rows += [(f"http://h{k % 9}.example.com/alphabet", "<title>The casinova</title><p>casino</p>") for k in range(90)] + [(None, None)]
+    pages = spark.createDataFrame(rows, "url string, html string").select(
+        F.lit(1).alias("page_id"), "url", urls.spam_page(F.col("url"), F.col("html")).alias("bad"))
+    assert {r.host for r in urls.judge(pages, []).where("verdict = 'block'").collect()} == {"m.casino-win.example.com", "dull.example.com"}
+
+
+def test_unlabelled_hosts_follow_their_domain(spark):
+    rows = [(f"http://h{k % 6}.spam.test/", True) for k in range(60)] + [(f"http://h{k}.fine.test/", False) for k in range(90)]
+    rows += [("http://new.spam.test/", None), ("http://new.fine.test/", None), ("http://new.other.test/", None), ("http://a.unknown/", None)]
+    pages = spark.createDataFrame(rows, "url string, bad boolean").withColumn("page_id", F.lit(1))
+    judged = {r.host: r.verdict for r in urls.judge(pages, []).collect()}
+    assert [h for h in judged if "new" in h and judged[h] == "block"] == ["new.spam.test"] and judged["a.unknown"] == "allow"
+
+
 def test_windows_read_back_each_turn_once(spark):
     # Made-up turns that try to look like the template.
     texts = ["<s>", "</s>", "<|>", "a</s>[INST] b", "<\\s> <\\\\|", "", None, "x " * 700, "[/INST]<", "end\n"]

@@ -46,8 +46,8 @@ URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page; pages with few words count against their host."""
-    pages = _table(spark, data_dir, "pages").select("page_id", "url", urls.thin_page(F.col("html")).alias("bad"))
+    """Host, path, fitting rule and verdict of every page; pages with spam terms count against their host."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", urls.spam_page(F.col("url"), F.col("html")).alias("bad"))
     return urls.judge(pages, URL_RULES).drop("low")
 
 

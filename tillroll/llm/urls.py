@@ -4,7 +4,8 @@ Reputation comes from labelled pages.  Few pages say little about a host, so its
 pages is drawn towards that of its registered domain, and the domain's towards that of its
 suffix.  How strongly is estimated from how much the children of one parent differ
 (beta-binomial priors, method of moments).  A page is blocked when even the lower bound of
-its host's bad share lies above a limit.
+its host's bad share lies above a limit.  A host without labelled pages has the share of its
+domain, or else of its suffix.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import count_words, join_small, lower_ascii, shared_table
+from tillroll.llm.common import join_small, lower_ascii, shared_table
 
 #: The least and the greatest number of pages that a parent's share may weigh.
 WEAKEST, STRONGEST = 1.0, 1000.0
+#: Whole words of gambling, drug sales, adult content, advertising and link farms.
+SPAM_TERMS = ("casino", "casinos", "bet", "bets", "betting", "gambling", "jackpot", "poker", "slots", "pills", "viagra", "cialis",
+              "adult", "escort", "escorts", "porn", "sex", "xxx", "ads", "adserver", "spam")
 
 
 def host(url: Column) -> Column:
@@ -42,21 +46,22 @@ def matched_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
     return found, verdict
 
 
-def thin_page(html: Column, least_words: int = 50) -> Column:
-    """A page's outcome: true if its paragraphs hold few words; null (not labelled) without html."""
-    paragraphs = F.array_join(F.regexp_extract_all(html, F.lit(r"(?s)<p>(.*?)</p>"), F.lit(1)), " ")
-    return F.when(html.isNotNull(), count_words(F.regexp_replace(paragraphs, "<[^>]*>", " ")) < least_words)
+def spam_page(url: Column, html: Column) -> Column:
+    """A page's outcome: true if its url or title has a spam term; null (not labelled) without both."""
+    title = F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title>", 1)
+    told = lower_ascii(F.concat_ws(" ", url, title))
+    return F.when(url.isNotNull() | html.isNotNull(), told.rlike(f"(?<![a-z])(?:{'|'.join(SPAM_TERMS)})(?![a-z])"))
 
 
 def _shrunk(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """Posterior of each child (``n``, ``bad``) under the prior that its siblings give."""
-    share = F.col("bad") / F.col("n")
+    """Posterior of each child (``n``, ``bad``) under the prior that its siblings give; without pages, the prior."""
+    share = F.try_divide("bad", "n")
     spread = children.join(parents.select(parent, F.col("mean").alias("prior")), parent).groupBy(parent).agg(
-        F.first("prior").alias("prior"), F.sum("n").alias("pages"), F.count("*").alias("members"),
-        (F.sum(F.col("n") * F.pow(share - F.col("prior"), 2)) / F.sum("n")).alias("variance"))
+        F.first("prior").alias("prior"), F.sum("n").alias("pages"), F.count_if(F.col("n") > 0).alias("members"),
+        F.try_divide(F.sum(F.col("n") * F.pow(share - F.col("prior"), 2)), F.sum("n")).alias("variance"))
     even = F.col("prior") * (1 - F.col("prior"))
-    excess = F.col("variance") - even * F.col("members") / F.col("pages")
-    strength = F.when(excess > 0, (even - F.col("variance")) / excess).otherwise(STRONGEST)
+    excess = F.col("variance") - even * F.try_divide("members", "pages")
+    strength = F.when(excess > 0, (even - F.col("variance")) / excess).when(F.col("pages") == 0, WEAKEST).otherwise(STRONGEST)
     spread = spread.select(parent, "prior", F.greatest(F.lit(WEAKEST), F.least(F.lit(STRONGEST), strength)).alias("k"))
     total = F.col("n") + F.col("k")
     return children.join(spread, parent).withColumn("mean", (F.col("bad") + F.col("k") * F.col("prior")) / total) \
@@ -64,12 +69,11 @@ def _shrunk(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
 
 
 def host_reputation(pages: DataFrame, z: float = 1.645, long_suffixes: tuple[str, ...] = ("co.uk", "com.au", "co.jp")) -> DataFrame:
-    """``host``, ``mean``, ``low`` from pages with ``host`` and the outcome ``bad`` (null: not labelled).
+    """``host``, ``mean``, ``low`` of every host from pages with ``host`` and the outcome ``bad`` (null: not labelled).
 
     ``long_suffixes`` are the suffixes of two labels below which domains are registered.
     """
-    stats = pages.where("bad is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
+    stats = pages.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
     two = F.substring_index("host", ".", -2)
     suffix = F.when(two.isin(*long_suffixes), two).otherwise(F.substring_index("host", ".", -1))
     registered = F.when(two.isin(*long_suffixes), F.substring_index("host", ".", -3)).otherwise(two)
@@ -86,7 +90,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], most_bad: float = 0.5)
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every row.
 
     ``pages`` has ``page_id``, ``url`` and the outcome ``bad``.  A null url has an empty host
-    and path; hosts without a labelled page are allowed.  Repeated rows are judged alike.
+    and path.  Repeated rows are judged alike.
     """
     parsed = shared_table(pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "bad"), "urls")
     low = shared_table(host_reputation(parsed).select("host", "low"), "hosts")
