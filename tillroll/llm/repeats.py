@@ -8,7 +8,7 @@ bytes holds a trigger, its least one, and equal strings hold it at the same plac
 
 First the triggers are counted.  Only phrases whose trigger comes in several documents can
 repeat (about a sixth); they travel with the bytes around them to the task of their trigger,
-where the suffixes of all phrases are put in order and the first document of each is found.
+where their strings of 50 bytes are grouped by a 64-bit hash and the first document of each is found.
 
 A passage that very many documents hold would bring all of them to one task.  So phrases of
 common triggers are taken apart into their strings, whose first documents Spark aggregates
