@@ -5,12 +5,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, mixing, privacy, quality, repeats, simhash, token_counts, urls
+from tillroll.llm import bpe, chat, divergence, mixing, privacy, quality, repair, repeats, simhash, token_counts, urls
 from tillroll.llm.common import count_words, shared_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -102,3 +105,37 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that repeat 50 bytes or more of an earlier one, and a digest of the rest."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compare_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divergence of every two sources of a language, and the terms that set each source apart."""
+    return divergence.compare_sources(_table(spark, data_dir, "documents"))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's ``role:text`` lines, which come together and in order."""
+    current, digest = None, None
+    for batch in batches:
+        done = []
+        for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+            line = f"{role}:{text}".encode()
+            if digest is not None and conv_id == current:
+                digest.update(b"\n" + line)
+                continue
+            if digest is not None:
+                done.append((current, digest.hexdigest()))
+            current, digest = conv_id, hashlib.sha256(line)
+        kind = batch.schema.field("conv_id").type
+        yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], kind), pa.array([d[1] for d in done], pa.string())], names=["conv_id", "sha256"])
+    if digest is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([current], kind), pa.array([digest.hexdigest()], pa.string())], names=["conv_id", "sha256"])
+
+
+def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns of every id in ``conversations``; ids without rows have no faults."""
+    repairs = shared_table(repair.find_repairs(rows), "repairs")
+    digests = repair.repaired(rows, repairs).mapInArrow(_digests, f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, sha256 string")
+    found = conversations.select("conv_id").distinct().join(repairs, "conv_id", "left").join(digests, "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers), F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
