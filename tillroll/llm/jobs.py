@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, divergence, mixing, privacy, quality, repair, repeats, simhash, token_counts, urls
+from tillroll.llm import bpe, chat, divergence, languages, mixing, privacy, quality, repair, repeats, simhash, token_counts, urls
 from tillroll.llm.common import count_words, shared_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -139,3 +139,12 @@ def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
     numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
     return found.select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers), F.coalesce("audit", F.lit("")).alias("audit"),
                         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; ``held_out`` marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    model = languages.train(docs.where(~F.col("held_out")).select("text", "lang"))
+    found = languages.identify(docs.select("doc_id", "held_out", "text"), model, ["doc_id", "held_out"])
+    return found.select("row.*", "lang_pred", "score")
