@@ -109,3 +109,16 @@ def test_headers_in_any_order_and_case(spark):
     rows = {r["feed"]: r for r in raw.collect()}
     assert rows["f"]["cells"] == rows["g"]["cells"] == {"d_1": 4, "d_2": None}
     assert rows["g"]["id"] == "X_1_001_CA_1_evaluation"
+
+
+def test_short_line_loads_with_missing_cells(spark):
+    # Made up: the second data line ends before the last day column.
+    files = spark.createDataFrame([("f/a.csv.gz", "f", 0, dt.datetime(2024, 1, 1))],
+                                  "file_name string, feed string, week_idx int, landed_at timestamp_ntz")
+    lines = spark.createDataFrame([
+        ("f/a.csv.gz", 1, "id,item_id,d_1,dept_id,cat_id,store_id,state_id,d_2,d_3"),
+        ("f/a.csv.gz", 2, "a,A,1,X,X,CA_1,CA,2,3"), ("f/a.csv.gz", 3, "b,B,4,X,X,CA_1,CA,5"), ("f/a.csv.gz", 4, "c"),
+    ], "file_name string, line_no long, line string")
+    raw = landing.load_sales_raw(files, lines, "b", dt.datetime(2024, 1, 1)).collect()
+    assert {r["id"]: r["cells"] for r in raw} == {
+        "a": {"d_1": 1, "d_2": 2, "d_3": 3}, "b": {"d_1": 4, "d_2": 5, "d_3": None}, "c": {"d_1": None, "d_2": None, "d_3": None}}

@@ -145,7 +145,7 @@ def validate_obt(fact: DataFrame, joined: DataFrame) -> DataFrame:
     obt_stats = joined.agg(
         F.count(F.lit(1)).alias("obt_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in required],
-        F.count_if(~F.col("state_id").eqNullSafe(F.col("_store_state"))).alias("equal_state"),
+        F.count_if(~F.coalesce(F.col("state_id") == F.col("_store_state"), F.lit(False))).alias("equal_state"),
     )
     fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
     dup = duplicate_keys(joined.select("date_key", "item_id", "store_id"), ["date_key", "item_id", "store_id"]) \

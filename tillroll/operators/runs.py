@@ -83,8 +83,8 @@ def zero_run_days(daily: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataF
     lam = F.when(F.col("h.days_56") >= cfg.min_history, F.try_divide(F.col("h.units_56"), F.col("h.days_56")))
     m = F.try_divide(F.col("h.s1"), F.col("h.n"))
     v = F.try_divide(F.col("h.s2"), F.col("h.n")) - m * m
-    # Returns can outweigh sales; without a positive mean there is no dispersion to estimate.
-    nb_k = F.when((m > 0) & (v > m * cfg.overdispersion), F.try_divide(m * m, v - m))
+    # Returns can cancel all sales; a mean of exactly zero leaves no shape to estimate.
+    nb_k = F.when((m != 0) & (v > m * cfg.overdispersion), F.try_divide(m * m, v - m))
     scored = scored.withColumn("local_rate", lam.cast("double")).withColumn("nb_k", nb_k.cast("double"))
     ln_p0 = F.when(F.col("nb_k").isNull(), -F.col("local_rate")).otherwise(
         -F.col("nb_k") * F.log1p(F.col("local_rate") / F.col("nb_k")))

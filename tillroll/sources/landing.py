@@ -186,7 +186,9 @@ def raw_rows(split: DataFrame, batch_id: str, loaded_at: dt.datetime,
     # The lambdas take ``raw`` as their input array, so the split is evaluated once per
     # line; ``day_idx`` is ascending, so the kept fields line up with ``day_names``.
     day_fields = F.filter("raw", lambda x, i: F.array_contains(F.col("day_idx"), i))
-    cells = F.map_from_arrays(F.col("day_names"), F.transform(day_fields, lambda x: as_integer(unquote(x))))
+    # A line may end before the last column: zip_with pads the missing fields with NULL.
+    cells = F.map_from_entries(F.zip_with("day_names", day_fields,
+                                          lambda name, x: F.struct(name.alias("d"), as_integer(unquote(x)).alias("units"))))
     return split.select(
         *cfg.id_columns,
         F.col("week_idx").cast("int").alias("week_idx"),

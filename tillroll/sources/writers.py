@@ -69,9 +69,10 @@ def replace_partitions(df: DataFrame, table_dir: str, partition_by: list[str]) -
     """Replace exactly the partitions present in ``df``; other partitions are untouched.
 
     An empty ``df`` replaces nothing, so callers decide explicitly what an empty
-    delivery means.
+    delivery means.  Rows of one partition are brought together first (large ones are
+    split again), so that every task doesn't write a small file to every partition.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table_dir))
 
 
