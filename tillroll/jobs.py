@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG
-from tillroll.operators import contracts, diagnostics, forecast, inventory, prices, quality, runs
+from tillroll.operators import contracts, diagnostics, forecast, inventory, prices, quality, restated, runs
 from tillroll.plans import loads
 from tillroll.plans.models import Models, run_stamp
 from tillroll.plans.refresh import weekly_refresh as _weekly_refresh
@@ -396,6 +396,15 @@ def load_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.log_entries(m.file_verdicts, m.batch_id, m.loaded_at)
 
 
+def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units that a later delivery of the same feed and week changed."""
+    m = Models.shared(spark, data_dir)
+    pairs = materialize(restated.version_pairs(m.file_verdicts), "version_pairs")
+    files = pairs.select(F.explode(F.array("old_file", "new_file")).alias("file_name")).distinct()
+    split = landing.chosen_lines(m.src.landing_files, m.src.landing_lines, files, m.n_files)
+    return restated.restated_sales(landing.raw_rows(split, m.batch_id, m.loaded_at), pairs)
+
+
 def _latest_week(src: Sources):
     """The feed and week of the most recently landed file (a scheduler's natural next load)."""
     row = src.landing_files.orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).first()
