@@ -5,13 +5,16 @@ import tempfile
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll.config import RetailConfig
-from tillroll.operators import inventory
+from tillroll.operators import contracts, inventory
 from tillroll.plans import loads
 from tillroll.plans.refresh import weekly_refresh
+from tillroll.sources.tables import read_seed
 
 #: A made-up delivery of one week with two series.
 LINES = ["id,item_id,dept_id,cat_id,store_id,state_id,d_1,d_2,d_3,d_4,d_5,d_6,d_7",
@@ -57,3 +60,43 @@ def test_service_curve_is_judged_on_the_last_cut(spark):
     classes = spark.createDataFrame([("i", "s", "smooth")], "item_id string, store_id string, pattern string")
     found = inventory.service_level_curve(rows, daily, classes, cfg).collect()
     assert [(r.service_level, r.windows, r.stock_units, r.stock_value) for r in found] == [(0.5, 2, 2.0, 8.0)]
+
+
+def _wide(rows):
+    columns = [*contracts.OBT_KEYS, "state_id", "_store_state", *contracts.OBT_REQUIRED]
+    return [tuple({"date_key": k, "item_id": "i", "store_id": "s", **row}.get(c, "x") for c in columns) for k, row in enumerate(rows)], columns
+
+
+def test_a_state_missing_on_either_side_fails(spark):
+    states = [("CA", "CA"), ("CA", "TX"), (None, "CA"), ("CA", None), (None, None)]
+    rows, columns = _wide([{"state_id": a, "_store_state": b} for a, b in states])
+    joined = spark.createDataFrame(rows, ", ".join(f"{c} {'int' if c == 'date_key' else 'string'}" for c in columns))
+    checks = {r.check_name: r for r in contracts.validate_obt(joined, joined).collect()}
+    assert len(checks) == 12 and checks["equal_state"].failures == 4 and not checks["equal_state"].passed
+    assert all(r.passed for name, r in checks.items() if name != "equal_state")
+    empty = {r.check_name: r for r in contracts.validate_obt(joined.limit(0), joined.limit(0)).collect()}
+    assert not empty["equal_count"].passed
+
+
+def test_single_assertions_return_the_violating_rows(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, None), (None, "c"), (None, "a")], "n int, s string")
+
+    def rows(found):
+        return sorted(map(tuple, found.collect()), key=str)
+
+    assert rows(contracts.not_null(df, "n")) == [(None, "a"), (None, "c")]
+    assert rows(contracts.unique(df, "n")) == [(2, 2)]
+    assert rows(contracts.accepted_values(df, "s", ["a", "b"])) == [(None, "c")]
+    assert rows(contracts.accepted_range(df, "n", 2)) == [(1, "a")]
+    assert rows(contracts.accepted_range(df, "n", hi=2, inclusive=False)) == [(2, "b"), (2, None)]
+    assert rows(contracts.expression_is_true(df, "n < 2", where="s is not null")) == [(2, "b")]
+
+
+def test_curated_list_is_read_with_its_types(spark, tmp_path):
+    path = tmp_path / "closures.csv"
+    path.write_text("store_id,date,units,reason\nCA_1,2015-05-01,3,\"storm, flood\"\n")
+    rows = read_seed(spark, str(path)).collect()
+    assert [tuple(r) for r in rows] == [("CA_1", dt.date(2015, 5, 1), 3, "storm, flood")]
+    path.write_text("store_id,date,units,reason\nCA_1,2015-05-01,many,x\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_seed(spark, str(path)).collect()

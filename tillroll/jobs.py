@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG
-from tillroll.operators import contracts, diagnostics, forecast, inventory, prices, quality, restated, runs
-from tillroll.plans import loads
+from tillroll.operators import contracts, demand, diagnostics, forecast, inventory, prices, quality, restated, runs
+from tillroll.plans import loads, publish
 from tillroll.plans.models import Models, run_stamp
 from tillroll.plans.refresh import weekly_refresh as _weekly_refresh
 from tillroll.plans.suite import REQUIRED, default_suite
@@ -101,16 +101,18 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def obt_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table; published as a new table version only if every validation check passes.
 
-    Returns the published rows, or, when validation fails, the rows that were
-    withheld (so the failure can be inspected); nothing is written in that case.
+    Returns the published rows, or, when validation fails, the rows that were withheld (so
+    that the failure can be inspected).  The row count, read back from storage, goes to a
+    report table beside the wide table.
     """
     m = Models.shared(spark, data_dir)
-    table = os.path.join(new_work_dir(spark, "obt_sales"), "obt_sales")
-    checks = contracts.validate_obt(m.fact_sales, m.obt_joined)
-    if checks.where(~F.col("passed")).limit(1).count() == 0:
-        writers.publish(m.obt_sales, table)
-        return writers.read_current(spark, table)
-    return m.obt_sales
+    root = new_work_dir(spark, "obt_sales")
+    table = os.path.join(root, "obt_sales")
+    staged = publish.stage_obt(spark, m.fact_sales, m.join_dimensions, table)
+    passes = staged.passes()
+    rows = publish.publish_staged(spark, staged, table) if passes else staged.rows
+    writers.append(publish.report(spark, "obt_sales", rows, passes), os.path.join(root, "publish_report"))
+    return rows
 
 
 def validate_obt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,10 +364,41 @@ def censoring_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.censoring_sensitivity(forecasts, cuts, m.int_stockout_flags, m.daily)
 
 
+def _demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m, days, _ = _days_and_cuts(spark, data_dir)
+    return materialize(demand.demand_forecasts(days, demand.series_states(m.daily), m.stg_calendar, m.src.sell_prices), "demand_forecasts")
+
+
+def demand_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of one demand model, trained on all series, for every series and test day."""
+    return _demand_forecasts(spark, data_dir).select(*forecast.SCORED_COLUMNS)
+
+
+def _with_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = forecast.scored(_demand_forecasts(spark, data_dir), forecast.cut_days(spark))
+    return materialize(_scored(spark, data_dir)[3].unionByName(model), "scored_with_model")
+
+
+def demand_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WAPE and bias of the demand model beside all baselines, ranked."""
+    return forecast.baseline_leaderboard(_with_demand_model(spark, data_dir))
+
+
+def demand_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill of the demand model and of every baseline against each other."""
+    return forecast.backtest_bias_skill(_with_demand_model(spark, data_dir))
+
+
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.abc_classes(Models.shared(spark, data_dir).daily)
 
 
+def lead_time_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety stock and service level reached per method for several lead times."""
+    m, days, _, rows = _scored(spark, data_dir)
+    return inventory.lead_time_sensitivity(rows, days, m.daily)
+
+
 def intermittency_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.intermittency_classes(Models.shared(spark, data_dir).daily)
 

@@ -135,26 +135,32 @@ def assert_fact_rules(fact: DataFrame) -> DataFrame:
     return count_violations(fact, FACT_RULES)
 
 
-def validate_obt(fact: DataFrame, joined: DataFrame) -> DataFrame:
-    """Twelve pass/fail checks of the joined wide table against the fact, in two scans.
+OBT_REQUIRED = ("date", "d_num", "dept_id", "cat_id", "wm_yr_wk", "week_seq", "weekday", "year", "is_snap")
+OBT_KEYS = ["date_key", "item_id", "store_id"]
+
+
+def obt_counts() -> list[Column]:
+    """What the checks need to know of the joined wide table, as plain aggregates of one pass.
 
-    ``joined`` is the wide table before its final projection (it still carries the
-    store dimension's state).  An empty fact fails ``equal_count``.
+    The joined table still carries the store dimension's state, ``_store_state``.
     """
-    required = ["date", "d_num", "dept_id", "cat_id", "wm_yr_wk", "week_seq", "weekday", "year", "is_snap"]
-    obt_stats = joined.agg(
-        F.count(F.lit(1)).alias("obt_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in required],
-        F.count_if(~F.coalesce(F.col("state_id") == F.col("_store_state"), F.lit(False))).alias("equal_state"),
-    )
-    fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    dup = duplicate_keys(joined.select("date_key", "item_id", "store_id"), ["date_key", "item_id", "store_id"]) \
-        .agg(F.count(F.lit(1)).alias("unique_grain"))
-    wide = obt_stats.crossJoin(fact_rows).crossJoin(dup)
+    same_state = F.coalesce(F.col("state_id") == F.col("_store_state"), F.lit(False))
+    return [F.count(F.lit(1)).alias("obt_rows"), *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in OBT_REQUIRED],
+            F.count_if(~same_state).alias("equal_state")]
+
+
+def obt_checks(counts: DataFrame) -> DataFrame:
+    """Twelve pass/fail rows from one row with the counts, ``fact_rows`` and ``unique_grain``; an empty fact fails."""
     equal_count = F.when((F.col("fact_rows") == 0) | (F.col("obt_rows") != F.col("fact_rows")),
                          F.greatest(F.abs(F.col("obt_rows") - F.col("fact_rows")), F.lit(1))).otherwise(F.lit(0))
-    checks = [("equal_count", equal_count), ("unique_grain", F.col("unique_grain"))] + \
-             [(f"not_null_{c}", F.col(f"not_null_{c}")) for c in required] + \
-             [("equal_state", F.col("equal_state"))]
+    names = ["unique_grain", *[f"not_null_{c}" for c in OBT_REQUIRED], "equal_state"]
+    checks = [("equal_count", equal_count), *[(name, F.col(name)) for name in names]]
     pairs = F.array(*[F.struct(F.lit(n).alias("check_name"), e.cast("long").alias("failures")) for n, e in checks])
-    return wide.select(F.inline(pairs)).withColumn("passed", F.col("failures") == 0)
+    return counts.select(F.inline(pairs)).withColumn("passed", F.col("failures") == 0)
+
+
+def validate_obt(fact: DataFrame, joined: DataFrame) -> DataFrame:
+    """Twelve pass/fail checks of the joined wide table against the fact, in two scans."""
+    fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
+    dup = duplicate_keys(joined.select(*OBT_KEYS), OBT_KEYS).agg(F.count(F.lit(1)).alias("unique_grain"))
+    return obt_checks(joined.agg(*obt_counts()).crossJoin(fact_rows).crossJoin(dup))

@@ -182,9 +182,12 @@ class Models:
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.daily, self.int_stockout_flags, self.cfg)
 
+    def join_dimensions(self, fact: DataFrame) -> DataFrame:
+        return star.obt_joined(fact, self.dim_date, self.dim_item, self.dim_store, self.dim_date_state)
+
     @cached_property
     def obt_joined(self) -> DataFrame:
-        return star.obt_joined(self.fact_sales, self.dim_date, self.dim_item, self.dim_store, self.dim_date_state)
+        return self.join_dimensions(self.fact_sales)
 
     @cached_property
     def obt_sales(self) -> DataFrame:

@@ -46,10 +46,23 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return os.path.join(table_dir, max(versions))
 
 
+def _new_version(table_dir: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return os.path.join(table_dir, f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def promote(spark: SparkSession, staged_path: str, table_dir: str) -> str:
+    """Turn a folder that a finished write left below ``table_dir`` into the table's newest version."""
+    path = _new_version(table_dir)
+    fs, source = _fs(spark, staged_path)
+    if not fs.rename(source, _fs(spark, path)[1]):
+        raise OSError(f"could not rename {staged_path} to {path}")
+    return path
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table and return its path (all or nothing)."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    path = os.path.join(table_dir, f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+    path = _new_version(table_dir)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
