@@ -23,8 +23,9 @@ CELLS = 8
 MORE_CELLS = (64, 1024, 8192)
 SECTION = 6
 CHECK_BITS = 24
-#: Longer paragraphs count as several, each of so many characters.
-LONGEST_PARAGRAPH = 200
+#: A paragraph is also cut where a hash of so many words before picks the place, one in ``WORDS_TO_A_CUT``.
+CUT_CONTEXT = 4
+WORDS_TO_A_CUT = 32
 
 
 def _sealed(value: Column) -> Column:
@@ -38,9 +39,24 @@ def _is_single(cell: Column) -> Column:
     return (cell != 0) & (cell.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)) == check)
 
 
+def _cut(paragraph: Column) -> Column:
+    """The parts of a paragraph; fewer words than the context are never cut."""
+    def ends(spoken: Column, k: Column) -> Column:
+        context = F.slice(spoken, F.greatest(k - CUT_CONTEXT + 2, F.lit(1)), CUT_CONTEXT)
+        return (k >= CUT_CONTEXT - 1) & (F.pmod(F.xxhash64(context), F.lit(WORDS_TO_A_CUT)) == 0)
+
+    marked = let(F.split(paragraph, " "), lambda spoken: F.array_join(
+        F.transform(spoken, lambda w, k: F.when(ends(spoken, k), F.concat(w, F.lit("\n"))).otherwise(w)), " "))
+    return F.split(marked, "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of the paragraphs of a text, white space at their ends left out; none if it is null."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{LONGEST_PARAGRAPH}}}"), F.lit(0))
+    """Distinct digests of the paragraphs of a text, white space at their ends left out; none if it is null.
+
+    Long paragraphs are cut by what they say, not by length, so an insertion changes the part that it stands in
+    and moves no other cut.
+    """
+    parts = F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _cut))
     return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: _sealed(F.xxhash64(F.trim(p)))))
 
 
