@@ -6,6 +6,9 @@ the three quarters of a group whose scatter has the least determinant (minimum c
 determinant).  It starts from medians and quartile ranges; each concentration step keeps the
 rows nearest to the present centre and estimates anew, which never raises the determinant.
 A small constant on the diagonal keeps statistics that hardly vary from deciding alone.
+
+Few documents say little about what is usual, so the estimate of a source is drawn towards that
+of its language, and the language's towards that of all documents, the more the fewer there are.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ STEPS = 4
 LEAST_VARIANCE = 0.3 ** 2
 #: Median of the chi-square distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.3567
-#: Groups with fewer documents say too little about what is usual.
-LEAST_GROUP = 50
+#: How many documents the estimate of the wider group weighs.
+WIDER_WEIGHT = 50
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
@@ -101,9 +104,9 @@ def _factor(scatter: DataFrame) -> DataFrame:
 
 
 def robust_scatter(rows: DataFrame) -> DataFrame:
-    """Centre, Cholesky factor and ``scale`` of each ``group`` of ``rows``."""
+    """Size, centre, Cholesky factor and ``scale`` of each ``group`` of ``rows``."""
     quarters = [F.percentile_approx(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(s) for s in SHAPES]
-    start = rows.groupBy("group").agg(F.count("*").alias("members"), *quarters).where(F.col("members") >= LEAST_GROUP)
+    start = rows.groupBy("group").agg(F.count("*").alias("members"), *quarters)
     middles = [F.get(F.col(s), F.lit(1)).alias(f"m{i}") for i, s in enumerate(SHAPES)]
     widths = [(F.pow((F.get(F.col(s), F.lit(2)) - F.get(F.col(s), F.lit(0))) / 1.349, 2) + LEAST_VARIANCE if i == j else F.lit(0.0))
               .alias(f"c{i}{j}") for i, s in enumerate(SHAPES) for j in range(i + 1)]
@@ -116,27 +119,51 @@ def robust_scatter(rows: DataFrame) -> DataFrame:
         spread = [(F.covar_pop(SHAPES[i], SHAPES[j]) + (LEAST_VARIANCE if i == j else 0.0)).alias(f"c{i}{j}")
                   for i in range(len(SHAPES)) for j in range(i + 1)]
         now = shared_table(_factor(core.groupBy("group").agg(*means, *spread)), "scatter")
-    middle = join_small(rows, now, "group").select("group", _distance().alias("apart")).groupBy("group").agg(
-        F.greatest(F.percentile_approx("apart", F.lit(0.5), F.lit(1000)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    middle = join_small(rows, now, "group").select("group", _distance().alias("apart")).groupBy("group").agg(F.count("*").alias("members"), F.greatest(
+        F.percentile_approx("apart", F.lit(0.5), F.lit(1000)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     return shared_table(now.join(middle, "group"), "scatter")
 
 
+def _language(group: Column) -> Column:
+    return F.substring_index(group, "\n", 1)
+
+
+def _with_covariances(scatter: DataFrame) -> DataFrame:
+    """Undo the factor: ``c00``, ``c10``, ... of ``l00``, ``l10``, ..."""
+    return scatter.select("group", "members", "scale", *(f"m{i}" for i in range(len(SHAPES))), *(
+        sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j + 1)), F.lit(0.0)).alias(f"c{i}{j}")
+        for i in range(len(SHAPES)) for j in range(i + 1)))
+
+
+def usual_shapes(rows: DataFrame) -> DataFrame:
+    """Centre, Cholesky factor and ``scale`` for each ``group`` of ``rows``, drawn towards those of wider groups."""
+    levels = F.array(F.col("group"), _language(F.col("group")), F.lit(""))
+    found = _with_covariances(robust_scatter(rows.select(F.explode(levels).alias("group"), *SHAPES)))
+    numbers = [c for c in found.columns if c not in ("group", "members")]
+
+    def drawn(own: DataFrame, wider: DataFrame, parent: Column) -> DataFrame:
+        wider = wider.select(F.col("group").alias("parent"), *(F.col(c).alias(f"wider_{c}") for c in numbers))
+        both = own.withColumn("parent", parent).join(wider, "parent")
+        total = F.col("members") + WIDER_WEIGHT
+        return both.select("group", "members", *(((F.col("members") * F.col(c) + WIDER_WEIGHT * F.col(f"wider_{c}")) / total).alias(c) for c in numbers))
+
+    is_source = F.contains("group", F.lit("\n"))
+    whole = found.where(F.col("group") == "")
+    by_language = drawn(found.where(~is_source), whole, F.lit(""))
+    return shared_table(_factor(drawn(found.where(is_source), by_language, _language(F.col("group")))).drop("members"), "usual-shapes")
+
+
 def judge(docs: DataFrame, keep: list[str], text: str = "text", most_apart: float = 28.5) -> DataFrame:
     """``row`` with the columns ``keep`` of every document, its statistics, ``base_failed``, ``apart`` and ``kept``.
 
-    ``docs`` has ``lang`` and ``source``; nulls form a group of their own.  Sources with under
-    fifty documents in a language are judged together.  ``apart`` is the squared distance from
-    the group's centre in its own scale; the limit is what one usual document in 100,000
-    exceeds.  It is null where even the joint group is too small, and the fixed limits alone
-    decide.  Repeated rows are judged alike.
+    ``docs`` has ``lang`` and ``source``; nulls form a group of their own.  ``apart`` is the
+    squared distance from the group's centre in its own scale; the limit is what one usual
+    document in 100,000 exceeds.  It is null where no document of the group passes the fixed
+    limits, which alone decide there.  Repeated rows are judged alike.
     """
     measured = measure(docs, F.struct(*keep), text)
     rows = shared_table(measured.select("*", base_failed().alias("base_failed"), *_shapes()), "text-statistics")
-    sizes = shared_table(rows.where(~F.col("base_failed")).groupBy("group").agg(F.count("*").alias("members")), "group-sizes")
-    language = F.concat(F.substring_index("group", "\n", 1), F.lit("\n*"))
-    few = F.coalesce(F.col("members"), F.lit(0)) < LEAST_GROUP
-    rows = join_small(rows, sizes, "group", "left").withColumn("group", F.when(few, language).otherwise(F.col("group"))).drop("members")
-    judged = join_small(rows, robust_scatter(rows.where(~F.col("base_failed"))), "group", "left")
+    judged = join_small(rows, usual_shapes(rows.where(~F.col("base_failed"))), "group", "left")
     judged = judged.withColumn("apart", _distance() / F.col("scale"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("apart") <= most_apart, F.lit(True))
     return judged.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "apart",
