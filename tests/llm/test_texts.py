@@ -39,6 +39,19 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert {r.row.doc_id for r in judged.where("not kept").collect()} == set(range(0, 300, 10))
 
 
+def test_small_groups_are_judged_by_the_same_rule(spark):
+    rng = random.Random(8)
+
+    def text(symbol):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) + symbol for _ in range(rng.randint(40, 400)))
+
+    # Sources of 1, 7, 49 and 51 documents; the last document of each is full of symbols.
+    rows = [(size, k, text("###" if k == size - 1 else ""), "en", f"s{size}") for size in (1, 7, 49, 51) for k in range(size)]
+    judged = quality.judge(spark.createDataFrame(rows, "size int, k int, text string, lang string, source string"), ["size", "k"])
+    assert {(r.row["size"], r.row.k) for r in judged.where("not kept").collect()} == {(size, size - 1) for size in (1, 7, 49, 51)}
+    assert judged.where("apart is null").isEmpty()
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -80,6 +93,15 @@ def test_revealing_words_are_found_and_taken_out(spark):
     assert not any(found[k].terms or found[k].base for k in found if k >= 10)
 
 
+def test_names_of_two_letters_can_reveal(spark):
+    # A made-up address that always stands with the same short name.
+    fillers = "one two three four five six seven eight nine ten eleven twelve".split()
+    rows = [(k, f"{fillers[k]} Bo wrote a {fillers[k + 1]} me@mail.test") for k in range(6)]
+    rows += [(10 + k, f"wrote a {w} and {w}") for k, w in enumerate(fillers * 5)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    assert all([t.value for t in r.terms] == (["bo"] if r.row.doc_id < 10 else []) for r in found)
+
+
 def test_copies_do_not_hide_revealing_words(spark):
     # A made-up address and name; one of their texts is copied many times.
     fillers = "one two three four five six seven eight nine ten eleven twelve".split()
@@ -121,6 +143,15 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
     assert found[2].fingerprint == found[2].edited_fingerprint
 
 
+def test_insertions_into_a_long_paragraph_change_little(spark):
+    rng = random.Random(2)
+    long = " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(2000))
+    edits = ["x" + long, long + "x", f"{long[:6000]} more words {long[6000:]}"]
+    df = spark.createDataFrame([(k, long, edited) for k, edited in enumerate(edits)], "doc_id long, text string, edited string")
+    found = revisions.compare_versions(df.withColumn("other", revisions.paragraph_digests(F.lit("unlike")))).collect()
+    assert all(r.near_edited > 0.9 and r.near_next == 0 for r in found)
+
+
 def test_mix_meets_targets_and_limits(spark):
     rng = random.Random(7)
     names = ["a", "b", "c", "d", None]

@@ -34,7 +34,7 @@ KINDS = {
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 _PARTS_TO_255 = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 TERM = "term"
-_WORD = r"\p{L}{3,}+"
+_WORD = r"\p{L}++"
 
 _SPAN = "struct<start:int,end:int,value:string>"
 
