@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG
-from tillroll.operators import contracts, demand, diagnostics, forecast, inventory, prices, quality, restated, runs
-from tillroll.plans import loads, publish
+from tillroll.operators import contracts, deliveries, demand, diagnostics, forecast, inventory, prices, quality, restated, runs
+from tillroll.plans import evolving, loads, publish
 from tillroll.plans.models import Models, run_stamp
 from tillroll.plans.refresh import weekly_refresh as _weekly_refresh
 from tillroll.plans.suite import REQUIRED, default_suite
@@ -438,6 +438,20 @@ def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated.restated_sales(landing.raw_rows(split, m.batch_id, m.loaded_at), pairs)
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every sales file, and whether the load log agrees."""
+    m = Models.shared(spark, data_dir)
+    return deliveries.delivery_audit(m.file_verdicts, m.src.landing_lines, m.src.load_log)
+
+
+def evolving_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files into a table that gains a column per new header name; its columns."""
+    m = Models.shared(spark, data_dir)
+    table = evolving.EvolvingTable(new_work_dir(spark, "evolving_sales"))
+    evolving.append_evolving(spark, m.src.landing_lines, m.file_verdicts, table)
+    return evolving.profile_columns(spark, table)
+
+
 def _latest_week(src: Sources):
     """The feed and week of the most recently landed file (a scheduler's natural next load)."""
     row = src.landing_files.orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).first()
