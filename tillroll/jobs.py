@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG
-from tillroll.operators import contracts, deliveries, demand, diagnostics, forecast, inventory, prices, quality, restated, runs
+from tillroll.operators import contracts, deliveries, demand, diagnostics, forecast, inventory, prices, quality, restated, runs, uplift
 from tillroll.plans import evolving, loads, publish
 from tillroll.plans.models import Models, run_stamp
 from tillroll.plans.refresh import weekly_refresh as _weekly_refresh
@@ -413,6 +413,23 @@ def service_level_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.service_level_curve(rows, m.daily, inventory.intermittency_classes(m.daily))
 
 
+def snap_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per SNAP day against other days, by state and category."""
+    return uplift.snap_uplift(Models.shared(spark, data_dir).daily)
+
+
+def event_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on event days against the weeks around them, by event type and category."""
+    m = Models.shared(spark, data_dir)
+    return uplift.event_uplift(m.daily, m.dim_date)
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth per store and fiscal year over the same days a year earlier."""
+    m = Models.shared(spark, data_dir)
+    return uplift.like_for_like_growth(m.daily, m.dim_date)
+
+
 # ---- loads, refreshes and gates -------------------------------------------------------------------
 
 def load_sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
