@@ -7,12 +7,16 @@ text around them only, so equal passages are cut into equal phrases.  Every stri
 bytes holds a trigger, its least one, and equal strings hold it at the same place.
 
 First the triggers are counted.  Only phrases whose trigger comes in several documents can
-repeat (about a sixth); they travel with the bytes around them to the task of their trigger,
-where their strings of 50 bytes are grouped by a 64-bit hash and the first document of each is found.
+repeat (about a sixth); they travel with the bytes around them to the task of their trigger.
+There the distinct phrases form a dictionary, and the documents a parse: numbers of phrases.
+A string of 50 bytes is the end of a phrase, up to its trigger, and what follows in the text.
+The ends of the dictionary's phrases are put in order, and so is what follows them, as far as
+a string reaches.  Both orders together are the order of the corpus, in which equal strings
+are neighbours, compared byte by byte.
 
 A passage that very many documents hold would bring all of them to one task.  So phrases of
 common triggers are taken apart into their strings, whose first documents Spark aggregates
-before any shuffle.
+before any shuffle, by a hash of 64 bits for each string.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -185,20 +190,79 @@ def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray | None, com
     return texts.mapInArrow(run, "trigger bigint, doc bigint, version int, start int, bytes binary")
 
 
+def _in_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows of bytes, and how many bytes each of them, in that order, shares with the one before."""
+    words = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    words[:, :rows.shape[1]] = rows
+    order = np.lexsort(words.view(">u8").astype(np.uint64).T[::-1])
+    ordered = rows[order]
+    differ = ordered[1:] != ordered[:-1]
+    return order, np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1]))
+
+
+def _first_documents(data: np.ndarray, offsets: np.ndarray, triggers: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """The first document of every string in the dictionary's phrases, phrase by phrase.
+
+    ``docs`` has the first document of each phrase.  A string is the end of a phrase up to its
+    first trigger, then what follows.  The ends are put in order, and so is what follows; equal
+    strings have equal ranks in both orders.
+    """
+    begin, end = offsets[:-1], offsets[1:]
+    strings = end - begin - length + 1
+    place = np.cumsum(strings) - strings - begin
+    hashes = rolling_hashes(data, TRIGGER).view(np.int64)
+    own = np.repeat(np.arange(len(begin)), end - begin)[:len(hashes)]
+    hits = np.flatnonzero(hashes == triggers[own])
+    hits = hits[hits + TRIGGER <= end[own[hits]]]
+    own = own[hits]
+    # The strings from one trigger to the next belong to the next.
+    low = np.maximum(np.append(0, hits[:-1] + 1), begin[own])
+    high = np.minimum(hits, end[own] - length)
+    used = low <= high
+    hits, own, low, high = hits[used], own[used], low[used], high[used]
+
+    reach = length - TRIGGER
+    margin = np.zeros(reach, np.uint8)
+    around = np.concatenate([margin, data, margin])
+    # Bytes beyond a phrase may get into these rows, but no string of the phrase reaches them.
+    order, shared = _in_order(sliding_window_view(around, length)[hits][:, ::-1])
+    hits, own, low, high = hits[order], own[order], low[order], high[order]
+    after, shared_after = _in_order(sliding_window_view(around, reach)[hits + length])
+    rank_after = np.empty(len(hits), np.int64)
+    rank_after[after] = np.arange(len(hits))
+    first = np.empty(int(strings.sum()), np.int64)
+    for back in range(reach + 1):
+        start = hits - back
+        held = np.flatnonzero((low <= start) & (start <= high))
+        if not len(held):
+            continue
+        ends = np.cumsum(shared < back + TRIGGER)[held]
+        rests = np.cumsum(shared_after < reach - back)[rank_after[held]]
+        both = ends * (len(hits) + 1) + rests
+        sort = np.argsort(both)
+        groups = np.flatnonzero(np.append(True, np.diff(both[sort]) != 0))
+        least = np.minimum.reduceat(docs[own[held[sort]]], groups)
+        at = held[sort]
+        first[place[own[at]] + start[at]] = np.repeat(least, np.diff(np.append(groups, len(held))))
+    return first
+
+
 def _repeats_in(rows: pa.Table, length: int) -> pa.RecordBatch:
     """The runs of strings of some triggers that start in an earlier document too."""
     docs, versions, starts = (rows[c].to_numpy() for c in ("doc", "version", "start"))
-    data = rows["bytes"].combine_chunks()
-    offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1].astype(np.int64)
-    counts = np.diff(offsets) - length + 1
+    parse = rows["bytes"].combine_chunks().dictionary_encode()
+    phrase, dictionary = parse.indices.to_numpy(), parse.dictionary
+    offsets = np.frombuffer(dictionary.buffers()[1], np.int32)[dictionary.offset:dictionary.offset + len(dictionary) + 1].astype(np.int64)
+    triggers, earliest = np.empty(len(dictionary), np.int64), np.full(len(dictionary), np.iinfo(np.int64).max)
+    triggers[phrase] = rows["trigger"].to_numpy()
+    np.minimum.at(earliest, phrase, docs)
+    first = _first_documents(np.frombuffer(dictionary.buffers()[2], np.uint8)[:offsets[-1]], offsets, triggers, earliest, length)
+
+    strings = np.diff(offsets) - length + 1
+    counts = strings[phrase]
     row = np.repeat(np.arange(len(rows)), counts)
     inside = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-    suffixes = rolling_hashes(np.frombuffer(data.buffers()[2], np.uint8)[:offsets[-1]], length)[offsets[row] + inside]
-    order = np.argsort(suffixes, kind="stable")
-    groups = np.flatnonzero(np.append(True, np.diff(suffixes[order]) != 0))
-    earliest = np.minimum.reduceat(docs[row[order]], groups)
-    repeats = np.zeros(len(row), bool)
-    repeats[order] = np.repeat(earliest, np.diff(np.append(groups, len(row)))) < docs[row[order]]
+    repeats = first[(np.cumsum(strings) - strings)[phrase][row] + inside] < docs[row]
     opens = repeats & ~(np.append(False, repeats[:-1]) & (inside > 0))
     closes = repeats & ~(np.append(repeats[1:], False) & np.append(inside[1:] > 0, False))
     at, end = np.flatnonzero(opens), np.flatnonzero(closes)
@@ -231,7 +295,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) of every row.
 
     Strings are judged on the input, not on what is left, and never cross documents.  Null
-    texts are empty.  Rows that share an id don't remove each other's bytes; rows without an
+    texts are empty.  ``length`` is over 20.  Rows that share an id don't remove each other's bytes; rows without an
     id come after all others.  Offsets are in bytes of UTF-8.  ``most_together`` only says how
     many documents one task compares at once; the result is the same.
     """
