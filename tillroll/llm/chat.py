@@ -4,9 +4,10 @@ A turn becomes ``<s>role<|>text</s>``.  Control strings inside roles and texts g
 backslash behind their first character, so no text can open or close a turn; taking one
 backslash away gives the text back exactly.
 
-A window holds whole turns up to a budget of words.  Every window after the first starts with
-the system turn, if there is one, and a few turns of history.  These were seen before, so
-the loss mask leaves them out: over all windows it covers each assistant text once.
+A window holds whole turns up to a budget of words; running sums of the turns' words say which.
+Every window after the first starts with the system turn, if there is one, and a few turns of
+history.  These count against the budget, but were seen before, so the loss mask leaves them
+out: over all windows it covers each assistant text once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import count_words, let
+from tillroll.llm.common import count_words
 
 OPEN, HEAD_END, CLOSE = "<s>", "<|>", "</s>"
 _CONTROL = r"/?s>|/?INST\]|\|"
@@ -28,18 +29,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({_CONTROL})", r"$1$2$3")
 
 
-def _window_starts(turns: Column, budget: int) -> Column:
-    """Index of the first new turn of every window, from the running sums of the turns' words."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array(F.lit(0)).alias("starts"))
-
-    def step(acc: Column, turn: Column) -> Column:
-        full = (turn.words_to_end - acc.at > budget) & (turn.words_before > acc.at)
-        opened = F.struct(turn.words_before.alias("at"), F.concat(acc.starts, F.array(turn.k)).alias("starts"))
-        return F.when(full, opened).otherwise(acc)
-
-    return F.aggregate(turns, start, step, lambda acc: acc.starts)
-
-
 def _loss_spans(turns: Column) -> Column:
     """Start and end (exclusive, in code points) of the texts that count, in the joined window."""
     none = F.array().cast("array<struct<start:int,end:int>>")
@@ -58,36 +47,48 @@ def format_chats(rows: DataFrame, budget: int = 512, history: int = 2) -> DataFr
 
     ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``, a row for each turn.  Turns go
     by ``turn``, ties by role and text; repeated rows are repeated turns.  Null roles and
-    texts are empty; rows without a ``conv_id`` form one conversation.  ``budget`` words are
-    for new turns; a longer turn is never cut and has a window of its own.
+    texts are empty; an empty turn counts as one word.  Rows without a ``conv_id`` form one
+    conversation.  Numbers of windows rise, with gaps.
+
+    New and repeated turns share the ``budget`` of words.  Turns are never cut: one that doesn't
+    fit beside the system turn has a longer window of its own.  Up to ``history`` turns are
+    repeated while a quarter of the budget holds them.  A system turn of more than half the
+    budget stands in the first window only.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    to_end = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    turns = rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                        F.coalesce("text", F.lit("")).alias("text")).withColumn("words", count_words(F.col("text")))
-    turns = turns.select("conv_id", F.struct(
-        (F.row_number().over(order) - 1).alias("k"), to_end.alias("words_to_end"), (to_end - F.col("words")).alias("words_before"),
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    turns = rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = turns.withColumn("words", F.greatest(count_words(F.col("text")), F.lit(1))).withColumn("whole", F.struct(
         F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(HEAD_END)).alias("head"), escape(F.col("text")).alias("body"),
-        (F.col("role") == "assistant").alias("counts"), (F.col("role") == "system").alias("system")).alias("turn"))
-    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-
-    def window(turns: Column, starts: Column, no: Column) -> Column:
-        start = F.get(starts, no)
-        stop = F.coalesce(F.get(starts, no + 1), F.size(turns))
-        has_system = F.get(turns, F.lit(0)).system & (start > 0)
-        first = F.greatest(start - history, F.when(has_system, 1).otherwise(0))
-        seen = F.transform(F.concat(F.when(has_system, F.slice(turns, 1, 1)).otherwise(F.slice(turns, 1, 0)),
-                                    F.slice(turns, first + 1, start - first)),
-                           lambda t: t.withField("counts", F.lit(False)))
-        whole = F.concat(seen, F.slice(turns, start + 1, stop - start))
-        return let(whole, lambda w: F.struct(
-            no.alias("window"),
-            F.array_join(F.transform(w, lambda t: F.concat(t.head, t.body, F.lit(CLOSE))), "").alias("text"),
-            F.size(seen).alias("repeated"), _loss_spans(w).alias("loss")))
-
-    windows = let(F.col("turns"), lambda t: let(_window_starts(t, budget), lambda starts: F.transform(
-        F.sequence(F.lit(0), F.size(starts) - 1), lambda no: window(t, starts, no))))
-    return chats.select("conv_id", F.explode(windows).alias("w")).select("conv_id", "w.*")
+        (F.col("role") == "assistant").alias("counts"), (F.col("role") == "system").alias("system"), "words"))
+    turns = turns.select("conv_id", "words", "whole", F.row_number().over(order).alias("k"), F.sum("words").over(so_far).alias("end"),
+                         F.first("whole").over(so_far).alias("opening"),
+                         *(F.lag("whole", n).over(order).alias(f"back_{n}") for n in range(1, max(history, 1) + 1)))
+
+    system = F.when(F.col("opening.system") & (F.col("opening.words") <= budget // 2), F.col("opening.words")).otherwise(0)
+    turns = turns.withColumn("system", system).withColumn("room", budget - budget // 4 - F.col("system"))
+
+    def window(start: Column, end: Column) -> Column:
+        """The stretch of ``room`` words that holds a turn; turns across its end stand alone."""
+        first, last = F.floor(start / F.col("room")), F.floor((end - 1) / F.col("room"))
+        return 2 * first + (last > first).cast("long")
+
+    start = F.col("end") - F.col("words")
+    turns = turns.withColumns({"window": window(start, F.col("end")), "before": window(start - F.col("back_1.words"), start)})
+    opens = (F.col("k") == 1) | (F.col("window") != F.col("before"))
+    spare = F.least(F.lit(budget // 4), budget - F.col("system") - F.col("words"))
+    seen, words = [], F.lit(0)
+    for n in range(1, history + 1):
+        words = words + F.col(f"back_{n}.words")
+        fits = (words <= spare) & ((F.col("k") > n + 1) | (F.col("system") == 0))
+        seen.insert(0, F.when(fits, F.col(f"back_{n}")))
+    seen.insert(0, F.when((F.col("system") > 0) & (F.col("k") > 1), F.col("opening")))
+    windows = turns.select("conv_id", "window", F.struct("k", "whole").alias("turn"), F.when(opens, F.array_compact(F.array(*seen))).alias("seen"))
+    windows = windows.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.first("seen", ignorenulls=True).alias("seen"))
+    repeated = F.transform("seen", lambda t: t.withField("counts", F.lit(False)))
+    return windows.select("conv_id", "window", F.size("seen").alias("repeated"), F.concat(repeated, F.col("turns.whole")).alias("turns")).select(
+        "conv_id", "window", F.array_join(F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(CLOSE))), "").alias("text"),
+        "repeated", _loss_spans(F.col("turns")).alias("loss"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
