@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,19 @@ def test_comparison_equals_plain_loops(spark, monkeypatch, held):
         assert sorted(map(tuple, found.collect())) == _expected(rows, least, 4)
 
 
+def test_equal_keys_are_summed_over_tables(monkeypatch):
+    """A partition that doesn't fit into one table gives the same sums."""
+    monkeypatch.setattr(divergence, "HELD_BYTES", 1)
+    # Spark sends the language first and names the parts of its lists "element".
+    docs, sources, times = (pa.list_(pa.field("element", kind)) for kind in (pa.int64(), pa.int32(), pa.int64()))
+    schema = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("often", pa.bool_()), ("docs", docs), ("sources", sources), ("times", times)])
+    rows = [("en", "a", False, [n], [n % 2], [1]) for n in range(5)] + [("en", "b", False, [7], [0], [2])]
+    batches = [pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema) for row in rows]
+    found = [row for table in divergence._whole_runs(iter(batches), ("chunk", "lang"), 4) for row in table.to_pylist()]
+    assert found == [{"lang": "en", "chunk": "a", "often": True, "docs": [], "sources": [0, 1], "times": [3, 2]},
+                     {"lang": "en", "chunk": "b", "often": False, "docs": [7], "sources": [0], "times": [2]}]
+
+
 def test_no_documents(spark):
     assert divergence.compare_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 

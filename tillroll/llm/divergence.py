@@ -111,7 +111,7 @@ def _merged(rows: pa.Table, keys: tuple[str, str], least_docs: int) -> pa.Table:
     parts = _starts(run, source)
     begin = np.searchsorted(run[parts], np.arange(len(first)))
     return pa.table({**{key: rows.column(key).take(pa.array(first)) for key in keys}, "often": often, "docs": _lists(doc, np.cumsum(held) - held),
-                     "sources": _lists(source[parts], begin), "times": _lists(np.add.reduceat(times, parts), begin)})
+                     "sources": _lists(source[parts], begin), "times": _lists(np.add.reduceat(times, parts), begin)}).select(rows.column_names)
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch], keys: tuple[str, str], least_docs: int) -> Iterator[pa.Table]:
