@@ -64,3 +64,21 @@ def test_repeated_passages_go_byte_by_byte(spark, most_together):
             assert bytes(row.kept) == kept[row.doc_id]
             assert row.n_bytes - row.n_removed == len(row.kept)
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_phrases_that_come_once_are_not_moved_beyond_the_largest_filter(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_WORDS", 1 << 10)
+    rng = random.Random(3)
+    passages = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60_000)) for _ in range(4)]
+    rows = [(1, passages[0]), (2, passages[0]), (3, passages[1]), (4, passages[2]), (5, passages[3])]
+    moved, phrase_rows = [], repeats._phrase_rows
+
+    def watched(*args):
+        found = phrase_rows(*args)
+        moved.extend(row.doc for row in found.select("doc").collect())
+        return found
+
+    monkeypatch.setattr(repeats, "_phrase_rows", watched)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 60_000, 3: 0, 4: 0, 5: 0}
+    assert sum(doc > 2 for doc in moved) < len(moved) / 10

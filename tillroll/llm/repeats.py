@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import bound_arrow_batches, shared_table
 
 TRIGGER = 20
-#: Words of 64 bits, four triggers each, in the largest filter that is sent to every task (128 MB);
-#: beyond, phrases are joined with the repeated triggers by shuffling.
+#: Words of 64 bits in the largest filter that is sent to every task (128 MB).  Smaller filters have a word
+#: for four triggers; a fuller one lets more phrases pass that don't repeat, a sixth of them at 17 triggers a word.
 MOST_WORDS = 1 << 24
-#: Triggers in more documents than this are common.
-MOST_TOGETHER = 10_000
+#: Triggers in more documents than this are common.  Their strings take many times the disk of their phrases,
+#: which are about 16 MB for so many documents.
+MOST_TOGETHER = 200_000
 #: Bytes of phrases that a task puts in order at once.
 PORTION = 1 << 22
 _FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -162,22 +163,20 @@ def _common_repeats(texts: DataFrame, length: int, common: Broadcast) -> DataFra
     return strings.join(earliest, "string").where("earliest < doc").select("doc", "version", "start", (F.col("start") + length).alias("end"))
 
 
-def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray | None, common: Broadcast) -> DataFrame:
+def _phrase_rows(texts: DataFrame, length: int, repeated: np.ndarray, common: Broadcast) -> DataFrame:
     """Phrases with the place of their first string and the bytes of all their strings.
 
-    Those of ``common`` triggers are left out.  With the filter ``repeated``, those whose
-    trigger comes once are left out too, all but a few.
+    Those of ``common`` triggers are left out, and by the filter ``repeated`` those whose
+    trigger comes once, all but a few.
     """
-    shared = None if repeated is None else texts.sparkSession.sparkContext.broadcast(repeated)
+    shared = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             parts, own = [], []
             for data in batch.column("data").to_pylist():
                 triggers, first, last = phrases(_bytes_of(data), length)
-                chosen = ~_holds(common.value, triggers)
-                if shared is not None:
-                    chosen &= _holds(shared.value, triggers)
+                chosen = _holds(shared.value, triggers) & ~_holds(common.value, triggers)
                 triggers, first, last = triggers[chosen], first[chosen], last[chosen]
                 own += [data[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
                 parts.append((triggers, first))
@@ -303,15 +302,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     texts = _texts(docs, doc_id, text)
     often = shared_table(_triggers(texts, length).groupBy("trigger").count().where("count > 1"), "triggers")
     counts = often.agg(F.count("*").alias("all"), F.count_if(F.col("count") > most_together).alias("common")).first()
-    words, common_words = (1 << max(10, (n // 4).bit_length()) for n in (counts["all"], counts.common))
+    words, common_words = (min(MOST_WORDS, 1 << max(10, (n // 4).bit_length())) for n in (counts["all"], counts.common))
     # A filter that is too full holds further triggers, which are then treated as common everywhere.
     common = texts.sparkSession.sparkContext.broadcast(
-        _filter(often.where(F.col("count") > most_together).select("trigger"), min(common_words, MOST_WORDS)))
-    if words <= MOST_WORDS:
-        shared = _phrase_rows(texts, length, _filter(often.select("trigger"), words), common)
-    else:
-        shared = _phrase_rows(texts, length, None, common).join(often, "trigger", "left_semi")
-    spans = _repeated(shared.select("trigger", "doc", "version", "start", "bytes").repartition("trigger"), length)
+        _filter(often.where(F.col("count") > most_together).select("trigger"), common_words))
+    shared = _phrase_rows(texts, length, _filter(often.select("trigger"), words), common)
+    spans = _repeated(shared.repartition("trigger"), length)
     if counts.common:
         spans = spans.union(_common_repeats(texts, length, common))
     found = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
