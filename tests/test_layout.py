@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
+from tillroll import jobs
 from tillroll.operators import forecast, inventory, runs
 from tillroll.plans.models import Models
 
@@ -19,3 +20,8 @@ def models(spark):
 def test_steps_by_series_do_not_shuffle_the_panel(models):
     for found in (runs.zero_run_days(models.daily), forecast.series_days(models.daily), inventory.intermittency_classes(models.daily)):
         assert "hashpartitioning" not in _plan(found)
+
+
+def test_backtests_do_not_shuffle_the_days_of_a_series(spark, models):
+    _, days, cuts = jobs._days_and_cuts(spark, data_dir("sf0.001"))
+    assert "hashpartitioning" not in _plan(forecast.croston_levels(days, cuts))
