@@ -25,3 +25,7 @@ def test_steps_by_series_do_not_shuffle_the_panel(models):
 def test_backtests_do_not_shuffle_the_days_of_a_series(spark, models):
     _, days, cuts = jobs._days_and_cuts(spark, data_dir("sf0.001"))
     assert "hashpartitioning" not in _plan(forecast.croston_levels(days, cuts))
+
+
+def test_trailing_history_is_not_added_up_for_every_row(models):
+    assert "RowFrame, -56, -1)" not in _plan(runs.zero_run_days(models.daily))
