@@ -122,3 +122,12 @@ def test_short_line_loads_with_missing_cells(spark):
     raw = landing.load_sales_raw(files, lines, "b", dt.datetime(2024, 1, 1)).collect()
     assert {r["id"]: r["cells"] for r in raw} == {
         "a": {"d_1": 1, "d_2": 2, "d_3": 3}, "b": {"d_1": 4, "d_2": 5, "d_3": None}, "c": {"d_1": None, "d_2": None, "d_3": None}}
+
+
+def test_day_cells_are_read_at_once_only_if_all_are_integers(spark):
+    # Made-up day cells behind one id field.
+    cells = {"1,2,3": [1, 2, 3], '1,"2",3': None, "+1,-2,3": [1, -2, 3], "1,,3": None, ",2,3": None, "1,2,": None, "1,2": None,
+             '1,"2,3': None, "1,3.5,3": None, "1,99999999999999999999,3": None, "1,2,3,note": [1, 2, 3]}
+    rows = spark.createDataFrame([(x, ["id", *x.split(",")]) for x in cells], "text string, raw array<string>")
+    found = rows.select("text", landing.plain_cells(F.col("raw"), F.array(*map(F.lit, (1, 2, 3)))).alias("cells")).collect()
+    assert {r["text"]: r["cells"] for r in found} == cells
