@@ -1,6 +1,7 @@
 """The panel and its series stay where they are: later steps by series move no rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll import jobs
@@ -22,6 +23,25 @@ def test_steps_by_series_do_not_shuffle_the_panel(models):
         assert "hashpartitioning" not in _plan(found)
 
 
+def test_panel_and_its_joins_to_dimensions_sort_and_shuffle_nothing(models):
+    for found in (models.daily, models.fact_sales):
+        assert "hashpartitioning" not in _plan(found)
+    for found in (models.daily, models.fact_sales, models.obt_joined):
+        assert "SortMergeJoin" not in _plan(found)
+
+
+def test_written_panel_lines_are_in_order_by_series(models):
+    rows = models.daily.select("item_id", "store_id", "week_idx", F.spark_partition_id().alias("part")).collect()
+    assert all(a <= b for a, b in zip(rows, rows[1:]) if a["part"] == b["part"])
+
+
+def test_baselines_join_the_days_they_need(spark, models):
+    _, days, cuts = jobs._days_and_cuts(spark, data_dir("sf0.001"))
+    joined = forecast.all_forecasts(days, cuts)
+    scans = [x for x in _plan(joined).split("PushedFilters: ")[1:] if "d_num" in x.split("]")[0]]
+    assert len(scans) >= 4
+
+
 def test_backtests_do_not_shuffle_the_days_of_a_series(spark, models):
     _, days, cuts = jobs._days_and_cuts(spark, data_dir("sf0.001"))
     assert "hashpartitioning" not in _plan(forecast.croston_levels(days, cuts))
