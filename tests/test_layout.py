@@ -49,3 +49,9 @@ def test_backtests_do_not_shuffle_the_days_of_a_series(spark, models):
 
 def test_trailing_history_is_not_added_up_for_every_row(models):
     assert "RowFrame, -56, -1)" not in _plan(runs.zero_run_days(models.daily))
+
+
+def test_model_comparison_writes_days_and_scored_rows_once(spark, models):
+    d = data_dir("sf0.001")
+    assert jobs._days_and_cuts(spark, d)[1] is jobs._days_and_cuts(spark, d)[1]
+    assert "Union" in _plan(jobs._with_demand_model(spark, d))
