@@ -55,3 +55,9 @@ def test_model_comparison_writes_days_and_scored_rows_once(spark, models):
     d = data_dir("sf0.001")
     assert jobs._days_and_cuts(spark, d)[1] is jobs._days_and_cuts(spark, d)[1]
     assert "Union" in _plan(jobs._with_demand_model(spark, d))
+
+
+def test_stock_levels_read_the_panel_once(spark, models):
+    rows = jobs._scored(spark, data_dir("sf0.001"))[3]
+    classes = inventory.intermittency_classes(models.daily)
+    assert "series_lines" not in _plan(inventory.safety_stock(rows, models.daily, classes))
