@@ -61,3 +61,12 @@ def test_stock_levels_read_the_panel_once(spark, models):
     rows = jobs._scored(spark, data_dir("sf0.001"))[3]
     classes = inventory.intermittency_classes(models.daily)
     assert "series_lines" not in _plan(inventory.safety_stock(rows, models.daily, classes))
+
+
+def test_zero_sale_runs_are_found_only_for_readers_of_their_flags(spark, monkeypatch):
+    fresh = Models(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(Models, "shared", lambda *_: fresh)
+    for query in (jobs.assert_composite_fk, jobs.assert_store_state, jobs.assert_no_horizon_sales, jobs.dept_state_year_units, jobs.validate_obt):
+        assert "_flagged" not in _plan(query(spark, data_dir("sf0.001")))
+    assert "zero_run_days" not in vars(fresh)
+    assert fresh.fact_on_read.exceptAll(fresh.fact_sales).isEmpty()
