@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll import jobs
-from tillroll.operators import forecast, inventory, runs
+from tillroll.operators import forecast, inventory, panel, runs
 from tillroll.plans.models import Models
 
 
@@ -70,3 +70,11 @@ def test_zero_sale_runs_are_found_only_for_readers_of_their_flags(spark, monkeyp
         assert "_flagged" not in _plan(query(spark, data_dir("sf0.001")))
     assert "zero_run_days" not in vars(fresh)
     assert fresh.fact_on_read.exceptAll(fresh.fact_sales).isEmpty()
+
+
+def test_lines_are_shuffled_with_days_apart_from_sales(models):
+    dealt = panel.series_lines(models.raw_lines)
+    assert dealt.schema["cells"].dataType.elementType.names == ["d", "sales"]
+    assert dealt.exceptAll(models.raw_lines.select(*dealt.columns)).isEmpty() and dealt.count() == models.raw_lines.count()
+    plan = _plan(dealt)
+    assert -1 < plan.find("arrays_zip") < plan.find("hashpartitioning")
