@@ -100,3 +100,11 @@ def test_curated_list_is_read_with_its_types(spark, tmp_path):
     path.write_text("store_id,date,units,reason\nCA_1,2015-05-01,many,x\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_seed(spark, str(path)).collect()
+
+
+def test_repeated_keys_are_counted_by_blocks_of_days(spark):
+    keys = [(20160607, "a"), (20160608, "a"), (20160608, "a"), (20160608, "b"), (20160609, "a"), (20160609, "a"), (20160609, "a"),
+            (None, "a"), (None, "a"), (None, "b"), (20160608, None), (20160608, None), (-1, "a"), (-1, "a"), (-9, "a")]
+    df = spark.createDataFrame(keys, "date_key int, item_id string")
+    assert contracts.count_repeated(df, "date_key", "item_id").first()["n"] == contracts.duplicate_keys(df, ["date_key", "item_id"]).count() == 5
+    assert contracts.count_repeated(df.limit(0), "date_key", "item_id").first()["n"] == 0
